@@ -48,7 +48,8 @@ def day_floor(ts: Column) -> Column:
 def _local_clock(text: Column, sep: str) -> Column:
     pattern = f"^{_DATE}{sep}{_CLOCK}"
     part = [F.regexp_extract(text, pattern, i).cast("int") for i in range(1, 7)]
-    return F.try_make_timestamp_ntz(*part)
+    # make_timestamp would roll a 60th second into the next minute.
+    return F.when(part[5] < 60, F.try_make_timestamp_ntz(*part))
 
 
 def _offset_interval(offset: Column) -> Column:

@@ -1,16 +1,39 @@
 """Reference SQL (DuckDB dialect) stating what some queries return, used
-to test them.  Each statement reads tables registered as views under their
-own names."""
+to test them.  Each statement reads the tables as views named after them;
+the statements live beside the jobs they describe."""
 
 from __future__ import annotations
 
-from pathlib import Path
-
-_SQL_DIR = Path(__file__).parent / "sql"
+from aerocast.plans import feed, history, live, predictions, store
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name -> SQL text, for every ``sql/<name>.sql`` file."""
-    if not _SQL_DIR.is_dir():
-        return {}
-    return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}
+    """Query name -> reference SQL."""
+    return {
+        "topic_read": live.TOPIC_READ_SQL,
+        "feed_filter": feed.FEED_FILTER_SQL,
+        "row_count": store.ROW_COUNT_SQL,
+        "latest_timestamp": store.LATEST_TIMESTAMP_SQL,
+        "series_head": store.SERIES_HEAD_SQL,
+        "series_tail": store.SERIES_TAIL_SQL,
+        "feature_store_scan": store.FEATURE_STORE_SCAN_SQL,
+        "feature_audit": store.FEATURE_AUDIT_SQL,
+        "lead_targets": store.LEAD_TARGETS_SQL,
+        "drop_incomplete": store.DROP_INCOMPLETE_SQL,
+        "training_frame": store.TRAINING_FRAME_SQL,
+        "ordered_split": store.ORDERED_SPLIT_SQL,
+        "persistence_metrics": store.PERSISTENCE_METRICS_SQL,
+        "prediction_rows": store.PREDICTION_ROWS_SQL,
+        "null_count": history.NULL_COUNT_SQL,
+        "history_features": history.HISTORY_FEATURES_SQL,
+        "history_csv_roundtrip": history.HISTORY_CSV_ROUNDTRIP_SQL,
+        "last_observation": history.LAST_OBSERVATION_SQL,
+        "extend_days": history.EXTEND_DAYS_SQL,
+        "latest_prediction": predictions.LATEST_PREDICTION_SQL,
+        "prediction_replays": predictions.PREDICTION_REPLAYS_SQL,
+        "copied_forecasts": predictions.COPIED_FORECASTS_SQL,
+        "live_forecast_error": predictions.LIVE_FORECAST_ERROR_SQL,
+        "best_run": predictions.BEST_RUN_SQL,
+        "run_leaderboard": predictions.RUN_LEADERBOARD_SQL,
+        "run_metrics_long": predictions.RUN_METRICS_LONG_SQL,
+    }

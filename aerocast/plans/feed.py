@@ -67,3 +67,16 @@ def feed_poll_publish(spark: SparkSession, tables: str, sink: TopicSink | None =
     if not report["published"]:
         log.warning("poll results were not published: %s", report["error"])
     return out
+
+
+# Reference SQL (DuckDB) for the poll classification.
+FEED_FILTER_SQL = """
+SELECT poll_id, reason IS NULL AS kept, reason
+FROM (SELECT poll_id,
+             CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'http_status'
+                  WHEN body IS NULL OR NOT json_valid(body) THEN 'not_json'
+                  WHEN json_type(body) <> 'OBJECT' THEN 'not_json'
+                  WHEN json_type(body, '$.data') IS NULL OR json_type(body, '$.data') = 'NULL' THEN 'no_data'
+                  WHEN json_type(body, '$.data') <> 'OBJECT' THEN 'error_data' END AS reason
+      FROM feed_responses)
+"""

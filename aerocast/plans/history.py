@@ -111,3 +111,53 @@ def history_bootstrap(spark: SparkSession, tables: str, end_day: dt.date = H.DEF
         end_day,
         seed,
     )
+
+
+# Reference SQL (DuckDB) for the history queries.
+_HISTORY_DATE = r"""
+CASE WHEN regexp_matches(date, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$')
+       OR regexp_matches(date, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})$')
+     THEN try_strptime(substr(date, 1, 10) || ' ' || substr(date, 12, 8), '%Y-%m-%d %H:%M:%S')
+          - CASE WHEN right(date, 1) = 'Z' THEN INTERVAL 0 MINUTE
+                 ELSE (CASE WHEN substr(date, 20, 1) = '-' THEN -1 ELSE 1 END)
+                      * (CAST(substr(date, 21, 2) AS INTEGER) * 60 + CAST(substr(date, 24, 2) AS INTEGER)) * INTERVAL 1 MINUTE
+            END
+END
+"""
+
+NULL_COUNT_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL{'' if c in ('location_id', 'date') else f' OR isnan({c})'}) AS BIGINT) AS missing FROM history_rows"
+        for c in ["location_id", "date", "pm1", "pm10", "pm25", "rh", "temp"]
+    ]
+    + [
+        "SELECT '*' AS column_name, CAST(count(*) FILTER (WHERE location_id IS NULL) + count(*) FILTER (WHERE date IS NULL)"
+        + "".join(f" + count(*) FILTER (WHERE {c} IS NULL OR isnan({c}))" for c in ["pm1", "pm10", "pm25", "rh", "temp"])
+        + " AS BIGINT) AS missing FROM history_rows"
+    ]
+)
+
+HISTORY_FEATURES_SQL = f"""
+SELECT location_id, d AS date, pm1, pm10, pm25, rh, temp,
+       CAST(hour(d) AS INTEGER) AS hour, CAST(isodow(d) - 1 AS INTEGER) AS day_of_week, CAST(month(d) AS INTEGER) AS month,
+       CASE WHEN isodow(d) IN (6, 7) THEN 1 ELSE 0 END AS is_weekend,
+       temp * rh AS temp_x_rh, pm1 * pm10 AS pm1_x_pm10, pm1 * pm25 AS pm1_x_pm25, pm10 * pm25 AS pm10_x_pm25
+FROM (SELECT *, {_HISTORY_DATE} AS d FROM history_rows)
+"""
+
+HISTORY_CSV_ROUNDTRIP_SQL = "SELECT location_id, date, pm1, pm10, pm25, rh, temp FROM history_rows"
+
+LAST_OBSERVATION_SQL = """
+SELECT location_id, date, pm1, pm10, pm25, rh, temp
+FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY date DESC, pm1 DESC NULLS LAST,
+             pm10 DESC NULLS LAST, pm25 DESC NULLS LAST, rh DESC NULLS LAST, temp DESC NULLS LAST) AS rn
+      FROM baseline_readings)
+WHERE rn = 1
+"""
+
+EXTEND_DAYS_SQL = f"""
+SELECT location_id, CAST(d AS TIMESTAMP) AS day
+FROM ({LAST_OBSERVATION_SQL}) l,
+     LATERAL unnest(generate_series(CAST(CAST(l.date AS DATE) AS TIMESTAMP), TIMESTAMP '2024-01-07 00:00:00', INTERVAL 1 DAY)) AS g(d)
+WHERE CAST(l.date AS DATE) <= DATE '2024-01-07'
+"""

@@ -104,3 +104,10 @@ def unregistered_stations(spark: SparkSession, tables: str) -> DataFrame:
     """Live stations whose number or name the poll list does not know."""
     parsed = M.parse_messages(decoded(spark, tables)).select(*READING_COLUMNS)
     return Q.unregistered_stations(parsed, read_table(spark, tables, "stations"))
+
+
+# Reference SQL (DuckDB) for reading the topic.
+TOPIC_READ_SQL = """
+SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, broker_time, decode(value) AS text
+FROM reading_messages
+"""

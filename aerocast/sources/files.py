@@ -1,10 +1,11 @@
-"""CSV history exports.
+r"""CSV history exports.
 
 Written with a header and no index column, and read back with the table's
 explicit schema.  Quotes are doubled (RFC 4180) rather than backslash
 escaped, white space is never trimmed, an empty string is written as
-``""`` and a null as an empty field, so text survives byte for byte.
-Doubles are written in shortest round-trip form.
+``""`` and a null as ``\N`` (the PostgreSQL COPY convention), so empty
+strings and nulls stay apart and text survives byte for byte.  Doubles
+are written in shortest round-trip form.
 """
 
 from __future__ import annotations
@@ -13,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerocast.schemas import HISTORY_SCHEMA
 
+# How a null cell is written in the CSV files.
+NULL_TEXT = "\\N"
+
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": NULL_TEXT,
     "nanValue": "NaN",
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
@@ -29,8 +32,8 @@ _CSV_OPTIONS = {
 
 
 def write_history_csv(history: DataFrame, path: str) -> None:
-    history.write.options(**_CSV_OPTIONS, quoteAll="false").mode("overwrite").csv(path)
+    history.write.options(**_CSV_OPTIONS, emptyValue='""').mode("overwrite").csv(path)
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(HISTORY_SCHEMA).options(**_CSV_OPTIONS, mode="PERMISSIVE", multiLine="true").csv(path)
+    return spark.read.schema(HISTORY_SCHEMA).options(**_CSV_OPTIONS, emptyValue="", mode="PERMISSIVE", multiLine="true").csv(path)
