@@ -27,6 +27,10 @@ from aerocast.schemas import FEATURES, FORECAST_COLUMNS, HORIZONS, TARGETS
 
 VECTOR = "_features"
 
+# Training rows per partition: about 20 MB of assembled vectors, enough work
+# per task that each boosting iteration is not dominated by scheduling.
+ROWS_PER_PARTITION = 200_000
+
 
 class EmptyTrainingSetError(ValueError):
     """Raised when there is nothing to train on."""
@@ -76,10 +80,15 @@ def _model_inputs(df: DataFrame) -> DataFrame:
 def fit(train: DataFrame, params: ForecasterParams = ForecasterParams()) -> PipelineModel:
     """Fit one regressor per horizon on complete training rows (the 13
     features and targets ``pm25_t_1`` ... ``pm25_t_6``)."""
-    assembled = assembler().transform(_model_inputs(train)).select(VECTOR, *TARGETS).persist()
+    spark = train.sparkSession
+    rows = assembler().transform(_model_inputs(train)).select(VECTOR, *TARGETS)
+    n = rows.count()
+    if n == 0:
+        raise EmptyTrainingSetError("the training split is empty: no complete rows to fit")
+    cap = max(1, spark.sparkContext.defaultParallelism * 4)
+    parts = max(1, min(cap, -(-n // ROWS_PER_PARTITION)))
+    assembled = rows.repartition(parts).persist()
     try:
-        if assembled.isEmpty():
-            raise EmptyTrainingSetError("the training split is empty: no complete rows to fit")
 
         def fit_one(h: int):
             gbt = GBTRegressor(
