@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = r"(\d{4})-(\d{2})-(\d{2})"
-_CLOCK = r"(\d{2}):(\d{2}):(\d{2})"
-_OFFSET = r"(Z|[+-]\d{2}:\d{2})"
 
 
 def hour_of(ts: Column) -> Column:
@@ -45,18 +42,30 @@ def day_floor(ts: Column) -> Column:
     return F.to_date(ts).cast("timestamp_ntz")
 
 
-def _local_clock(text: Column, sep: str) -> Column:
-    pattern = f"^{_DATE}{sep}{_CLOCK}"
-    part = [F.regexp_extract(text, pattern, i).cast("int") for i in range(1, 7)]
-    # make_timestamp would roll a 60th second into the next minute.
-    return F.when(part[5] < 60, F.try_make_timestamp_ntz(*part))
+# One pass decides whether text has any accepted shape; the parts are then
+# taken from fixed positions, which is far cheaper than one regular
+# expression per part.
+_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?$"
+
 
+def _local_clock(text: Column) -> Column:
+    def part(pos: int, width: int) -> Column:
+        return F.substring(text, pos, width).cast("int")
 
-def _offset_interval(offset: Column) -> Column:
-    """Offset text (Z, +hh:mm or -hh:mm) as a day-time interval."""
-    sign = F.when(offset.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    hours = F.when(offset == "Z", F.lit(0)).otherwise(F.substring(offset, 2, 2).cast("int"))
-    minutes = F.when(offset == "Z", F.lit(0)).otherwise(F.substring(offset, 5, 2).cast("int"))
+    second = part(18, 2)
+    # make_timestamp would roll a 60th second into the next minute.
+    return F.when(
+        second < 60,
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), second),
+    )
+
+
+def _offset_interval(text: Column) -> Column:
+    """The trailing ``+hh:mm`` or ``-hh:mm`` of 25-character text as a
+    day-time interval (zero for a trailing Z)."""
+    sign = F.when(F.substring(text, 20, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    hours = F.coalesce(F.substring(text, 21, 2).try_cast("int"), F.lit(0))
+    minutes = F.coalesce(F.substring(text, 24, 2).try_cast("int"), F.lit(0))
     return F.make_dt_interval(F.lit(0), sign * hours, sign * minutes, F.lit(0))
 
 
@@ -78,21 +87,26 @@ def parse_clock_text(
 
     Anything else, and impossible dates such as February 30, give null.
     """
-    result = F.lit(None).cast("timestamp_ntz")
-    branches = []
+    shaped = F.coalesce(text.rlike(_SHAPE), F.lit(False))
+    sep = F.substring(text, 11, 1)
+    n = F.length(text)
+    local = _local_clock(text)
+    accepted = F.lit(False)
+    value = F.lit(None).cast("timestamp_ntz")
     if plain_space:
-        branches.append((text.rlike(f"^{_DATE} {_CLOCK}$"), _local_clock(text, " ")))
+        cond = (sep == " ") & (n == 19)
+        value = F.when(cond, local).otherwise(value)
+        accepted = accepted | cond
     if space_offset:
-        cond = text.rlike(f"^{_DATE} {_CLOCK}[+-]\\d{{2}}:\\d{{2}}$")
-        off = F.regexp_extract(text, r"([+-]\d{2}:\d{2})$", 1)
-        branches.append((cond, _local_clock(text, " ") - _offset_interval(off)))
+        cond = (sep == " ") & (n == 25)
+        value = F.when(cond, local - _offset_interval(text)).otherwise(value)
+        accepted = accepted | cond
     if t_offset:
-        cond = text.rlike(f"^{_DATE}T{_CLOCK}{_OFFSET}$")
-        off = F.regexp_extract(text, f"{_OFFSET}$", 1)
-        branches.append((cond, _local_clock(text, "T") - _offset_interval(off)))
-    for cond, value in reversed(branches):
-        result = F.when(F.coalesce(cond, F.lit(False)), value).otherwise(result)
-    return result
+        zulu = (sep == "T") & (n == 20)
+        offset = (sep == "T") & (n == 25)
+        value = F.when(zulu, local).when(offset, local - _offset_interval(text)).otherwise(value)
+        accepted = accepted | zulu | offset
+    return F.when(shaped & accepted, value)
 
 
 def clock_text(ts: Column) -> Column:

@@ -37,18 +37,31 @@ _WIRE_SCHEMA = T.StructType(
     + [T.StructField(_CORRUPT, T.StringType())]
 )
 
+# The same fields as raw JSON text: null exactly when a field is absent or
+# JSON null, and a bare NaN token keeps its quotes.  Only a text that is not
+# a JSON object sets the corrupt-record column here.
+_RAW_SCHEMA = T.StructType(
+    [T.StructField(name, T.StringType()) for name, _ in READING_FIELDS]
+    + [T.StructField(_CORRUPT, T.StringType())]
+)
+
 
 def decode_messages(landed: DataFrame) -> DataFrame:
     """Landed topic rows -> one row per distinct (partition, offset), with
     the message bytes decoded to text.
 
     Rows landed twice verbatim share their (topic, partition, offset) and are
-    kept once.  The de-duplication is a hash aggregate on a unique-ish key,
-    so it pre-aggregates map-side and spreads evenly whatever the station
-    mix of the topic.
+    kept once.  The de-duplication shuffles on the offset key, which spreads
+    evenly whatever the station mix of the topic, into the configured number
+    of shuffle partitions: parsing, the costly per-row step, follows in the
+    same tasks, so the partition count is not left to be coalesced by data
+    size alone.
     """
+    spark = landed.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
-        landed.dropDuplicates(["topic"] + TOPIC_KEY)
+        landed.repartition(parts, *TOPIC_KEY)
+        .dropDuplicates(["topic"] + TOPIC_KEY)
         .select(
             *TOPIC_KEY,
             "broker_time",
@@ -70,7 +83,7 @@ def _typed_field(name: str, dtype: T.DataType) -> Column:
     if name == "time":
         return reading_time(raw)
     if isinstance(dtype, T.DoubleType):
-        text = F.try_element_at(F.col("_raw"), F.lit(name))
+        text = F.col(f"_raw.{name}")
         special = F.isnan(raw) | (F.abs(raw) == F.lit(float("inf")))
         quoted = special & ~F.coalesce(text.startswith('"'), F.lit(False))
         return F.when(F.coalesce(quoted, F.lit(False)), F.lit(None).cast(dtype)).otherwise(raw)
@@ -93,15 +106,19 @@ def parse_messages(decoded: DataFrame, keep: list[str] | None = None) -> DataFra
     parsed = decoded.select(
         *keep,
         F.col("text"),
-        F.from_json(F.col("text"), T.MapType(T.StringType(), T.StringType())).alias("_raw"),
+        F.from_json(F.col("text"), _RAW_SCHEMA, opts).alias("_raw"),
         F.from_json(F.col("text"), _WIRE_SCHEMA, opts).alias("_m"),
     )
-    is_object = F.col("_raw").isNotNull()
+    is_object = (
+        F.col("_raw").isNotNull()
+        & F.col(f"_raw.{_CORRUPT}").isNull()
+        & F.coalesce(F.ltrim(F.col("text")).startswith("{"), F.lit(False))
+    )
     fields, lost = [], []
     for name, dtype in READING_FIELDS:
         value = F.when(is_object, _typed_field(name, dtype)).otherwise(F.lit(None).cast(dtype))
         fields.append(value.alias(name))
-        present = F.try_element_at(F.col("_raw"), F.lit(name)).isNotNull()
+        present = F.col(f"_raw.{name}").isNotNull()
         lost.append(present & F.col(name).isNull())
     malformed = ~is_object
     for cond in lost:
