@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerocast.functions import calendar
+from aerocast.functions.once import with_computed_once
 from aerocast.operators.messages import encode_reading
 from aerocast.schemas import READING_COLUMNS
 
@@ -42,20 +43,24 @@ SENSOR_FIELDS = [("h", "iaqi_h"), ("t", "iaqi_t"), ("pm1", "iaqi_pm1"), ("pm10",
 def classify_polls(responses: DataFrame) -> DataFrame:
     """Every poll with ``kept`` and the first failing check as ``reason``:
     'http_status', 'not_json', 'no_data' or 'error_data'."""
-    raw = F.from_json(F.col("body"), _RAW_MAP)
     has_data = F.try_element_at(F.col("_raw"), F.lit("data")).isNotNull()
-    data_is_object = F.from_json(F.col("body"), _DATA_AS_MAP).getField("data").isNotNull()
+    data_is_object = F.col("_data").getField("data").isNotNull()
     reason = (
         F.when(F.coalesce(F.col("http_status") != 200, F.lit(True)), F.lit("http_status"))
         .when(F.col("_raw").isNull(), F.lit("not_json"))
         .when(~has_data, F.lit("no_data"))
         .when(~data_is_object, F.lit("error_data"))
     )
+    parsed = with_computed_once(
+        responses,
+        responses.columns,
+        _raw=F.from_json(F.col("body"), _RAW_MAP),
+        _data=F.from_json(F.col("body"), _DATA_AS_MAP),
+    )
     return (
-        responses.withColumn("_raw", raw)
-        .withColumn("reason", reason)
+        parsed.withColumn("reason", reason)
         .withColumn("kept", F.col("reason").isNull())
-        .drop("_raw")
+        .drop("_raw", "_data")
     )
 
 
@@ -68,6 +73,7 @@ def flatten(kept: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The twelve flat reading fields of each usable document."""
     keep = ["poll_id"] if keep is None else keep
     doc = F.from_json(F.col("body"), _DOCUMENT).getField("data")
+    kept = with_computed_once(kept, kept.columns, _d=doc)
     d = F.col("_d")
     sensors = [
         F.try_element_at(d.getField("iaqi"), F.lit(key)).getField("v").alias(name)
@@ -87,7 +93,7 @@ def flatten(kept: DataFrame, keep: list[str] | None = None) -> DataFrame:
     sensor_cols = {name: col for (key, name), col in zip(SENSOR_FIELDS, sensors)}
     for name in READING_COLUMNS:
         cols.append(sensor_cols[name] if name in sensor_cols else fields[name].alias(name))
-    return kept.withColumn("_d", doc).select(*keep, *cols)
+    return kept.select(*keep, *cols)
 
 
 def feed_flatten(responses: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from aerocast.functions import calendar
 from aerocast.functions.features import interaction_columns, live_calendar_columns
+from aerocast.functions.once import with_computed_once
 from aerocast.schemas import (
     LOCATION_MAX_CHARS,
     POLLUTANT_MAX_CHARS,
@@ -103,11 +104,13 @@ def parse_messages(decoded: DataFrame, keep: list[str] | None = None) -> DataFra
     """
     keep = TOPIC_KEY if keep is None else keep
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    parsed = decoded.select(
-        *keep,
-        F.col("text"),
-        F.from_json(F.col("text"), _RAW_SCHEMA, opts).alias("_raw"),
-        F.from_json(F.col("text"), _WIRE_SCHEMA, opts).alias("_m"),
+    # Filters on anything derived from the parses (accepted, store_ok) must
+    # not re-parse the text, so the parses are computed once per row.
+    parsed = with_computed_once(
+        decoded,
+        [*keep, "text"],
+        _raw=F.from_json(F.col("text"), _RAW_SCHEMA, opts),
+        _m=F.from_json(F.col("text"), _WIRE_SCHEMA, opts),
     )
     is_object = (
         F.col("_raw").isNotNull()
