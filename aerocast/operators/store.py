@@ -130,3 +130,24 @@ def pm25_quantiles(store: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.get("_q", 1).alias("p90"),
         F.get("_q", 2).alias("p99"),
     )
+
+
+def daily_station_summary(store: DataFrame) -> DataFrame:
+    """Per station and day: readings, distinct five-minute slots covered
+    (of 288), their share, and mean, minimum and maximum PM2.5 over present,
+    non-NaN values.  One hash aggregate, combined map-side."""
+    dated = _dated(store)
+    slot = F.hour("date") * 12 + F.floor(F.minute("date") / 5)
+    valid = F.when(F.col("pm25").isNotNull() & ~F.isnan("pm25"), F.col("pm25"))
+    agg = dated.groupBy("location_id", calendar.day_floor(F.col("date")).alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_distinct(slot).alias("slots_covered"),
+        F.avg(valid).alias("pm25_mean"),
+        F.min(valid).alias("pm25_min"),
+        F.max(valid).alias("pm25_max"),
+    )
+    return agg.select(
+        "location_id", "day", "readings", "slots_covered",
+        (F.col("slots_covered") / F.lit(288.0)).alias("coverage"),
+        "pm25_mean", "pm25_min", "pm25_max",
+    )

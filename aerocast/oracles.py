@@ -13,6 +13,7 @@ def oracle_queries() -> dict[str, str]:
         "topic_read": live.TOPIC_READ_SQL,
         "feed_filter": feed.FEED_FILTER_SQL,
         "row_count": store.ROW_COUNT_SQL,
+        "daily_station_summary": store.DAILY_STATION_SUMMARY_SQL,
         "latest_timestamp": store.LATEST_TIMESTAMP_SQL,
         "series_head": store.SERIES_HEAD_SQL,
         "series_tail": store.SERIES_TAIL_SQL,

@@ -54,6 +54,11 @@ def pm25_quantiles_approx(spark: SparkSession, tables: str) -> DataFrame:
     return S.pm25_quantiles(feature_store(spark, tables))
 
 
+def daily_station_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily readings, slot coverage and PM2.5 range per station."""
+    return S.daily_station_summary(feature_store(spark, tables))
+
+
 def request_pack(spark: SparkSession, tables: str) -> DataFrame:
     """One forecast-request document per station and day."""
     return RQ.pack_requests(feature_store(spark, tables))
@@ -212,3 +217,13 @@ SELECT id, location_id, date, TIMESTAMP '2024-06-01 00:00:00' AS predicted_at,
        {", ".join(f"pm25_t_{h} AS pm25_t_{5 * h}min" for h in range(1, 7))}
 FROM ({TRAINING_FRAME_SQL})
 """
+
+DAILY_STATION_SUMMARY_SQL = f"""
+SELECT location_id, CAST(CAST(date AS DATE) AS TIMESTAMP) AS day, count(*) AS readings,
+       count(DISTINCT hour(date) * 12 + minute(date) // 5) AS slots_covered,
+       count(DISTINCT hour(date) * 12 + minute(date) // 5) / 288.0 AS coverage,
+       avg(pm25) FILTER (WHERE pm25 IS NOT NULL AND NOT isnan(pm25)) AS pm25_mean,
+       min(pm25) FILTER (WHERE pm25 IS NOT NULL AND NOT isnan(pm25)) AS pm25_min,
+       max(pm25) FILTER (WHERE pm25 IS NOT NULL AND NOT isnan(pm25)) AS pm25_max
+FROM ({_DATED}) GROUP BY location_id, CAST(CAST(date AS DATE) AS TIMESTAMP)
+"""
