@@ -53,3 +53,33 @@ def run_poll_stream(source: DataFrame, job: PollPublishJob, checkpoint: str, tri
     micro-batch every 300 seconds."""
     writer = source.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": POLL_INTERVAL})).start()
+
+
+def run_poller(
+    spark,
+    stations: DataFrame,
+    url_template: str,
+    landed_path: str,
+    checkpoint: str,
+    interval: str = POLL_INTERVAL,
+):
+    """Poll every active station once per ``interval`` and land each round
+    as its own batch folder of poll results (which the poll-and-publish
+    stream then reads).  A rate source serves only as the clock; a replayed
+    round replaces its own folder."""
+    from aerocast.sources.feed import poll_stations
+
+    landed = FileTable(landed_path)
+
+    def poll_round(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        landed.write_batch(poll_stations(stations, url_template), batch_id)
+
+    clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return (
+        clock.writeStream.foreachBatch(poll_round)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=interval)
+        .start()
+    )
