@@ -25,15 +25,21 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Uses the session's ``spark.checkpoint.dir`` or the context's checkpoint
-    directory.  Only when neither is set (a local session) is a fresh local
-    folder created and registered.
+    Uses the context's checkpoint directory or the session's
+    ``spark.checkpoint.dir``.  Only a local session without either gets a
+    fresh local folder; on a cluster a missing setting is an error, since a
+    machine-local folder would be lost with its executor.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "set spark.checkpoint.dir to a folder every executor can reach; "
+                    "jobs keep intermediate tables, stream checkpoints and models there"
+                )
             root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

@@ -115,3 +115,12 @@ def test_pinned_and_best_model_loading(spark, fitted):
         registry.load_pinned_model(runs, "zzz", root)
     with pytest.raises(registry.ModelUnavailableError):
         registry.load_pinned_model(runs, "nope", root)
+
+
+def test_refit_gives_the_same_model(spark, fitted):
+    split, model = fitted
+    again = PT.fit_on_split(split, SMALL)
+    a = PT.score_test(split, model)
+    b = PT.score_test(split, again).select("id", *[F.col(c).alias(f"b_{c}") for c in ["pm25_t_5min", "pm25_t_30min"]])
+    joined = a.join(b, "id")
+    assert joined.filter((F.col("pm25_t_5min") != F.col("b_pm25_t_5min")) | (F.col("pm25_t_30min") != F.col("b_pm25_t_30min"))).count() == 0
