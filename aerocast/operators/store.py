@@ -151,3 +151,15 @@ def daily_station_summary(store: DataFrame) -> DataFrame:
         (F.col("slots_covered") / F.lit(288.0)).alias("coverage"),
         "pm25_mean", "pm25_min", "pm25_max",
     )
+
+
+def hourly_profile(store: DataFrame) -> DataFrame:
+    """Diurnal PM2.5 profile: per station and hour of day, the number of
+    present, non-NaN PM2.5 readings and their mean, from stored dates."""
+    valid = F.col("pm25").isNotNull() & ~F.isnan("pm25")
+    return (
+        _dated(store)
+        .filter(valid)
+        .groupBy("location_id", calendar.hour_of(F.col("date")).alias("hour_of_day"))
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("pm25").alias("pm25_mean"))
+    )

@@ -14,6 +14,8 @@ def oracle_queries() -> dict[str, str]:
         "feed_filter": feed.FEED_FILTER_SQL,
         "row_count": store.ROW_COUNT_SQL,
         "daily_station_summary": store.DAILY_STATION_SUMMARY_SQL,
+        "hourly_profile": store.HOURLY_PROFILE_SQL,
+        "live_forecast_bias": predictions.LIVE_FORECAST_BIAS_SQL,
         "latest_timestamp": store.LATEST_TIMESTAMP_SQL,
         "series_head": store.SERIES_HEAD_SQL,
         "series_tail": store.SERIES_TAIL_SQL,

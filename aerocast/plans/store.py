@@ -59,6 +59,11 @@ def daily_station_summary(spark: SparkSession, tables: str) -> DataFrame:
     return S.daily_station_summary(feature_store(spark, tables))
 
 
+def hourly_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean PM2.5 per station and hour of day."""
+    return S.hourly_profile(feature_store(spark, tables))
+
+
 def request_pack(spark: SparkSession, tables: str) -> DataFrame:
     """One forecast-request document per station and day."""
     return RQ.pack_requests(feature_store(spark, tables))
@@ -227,3 +232,9 @@ SELECT location_id, CAST(CAST(date AS DATE) AS TIMESTAMP) AS day, count(*) AS re
        max(pm25) FILTER (WHERE pm25 IS NOT NULL AND NOT isnan(pm25)) AS pm25_max
 FROM ({_DATED}) GROUP BY location_id, CAST(CAST(date AS DATE) AS TIMESTAMP)
 """
+
+HOURLY_PROFILE_SQL = f"""
+SELECT location_id, CAST(hour(date) AS INTEGER) AS hour_of_day, count(*) AS n, avg(pm25) AS pm25_mean
+FROM ({_DATED}) WHERE pm25 IS NOT NULL AND NOT isnan(pm25)
+GROUP BY location_id, hour(date)
+"""

@@ -28,11 +28,9 @@ def duck_rows(folder: str, sql: str):
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6) + 0.0
+        return ("nan",) if math.isnan(v) else v + 0.0
     if hasattr(v, "as_integer_ratio") and not isinstance(v, (int, bool)):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -42,14 +40,30 @@ def _norm(v):
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, repr(_coarse(x))) for x in row)
 
 
 def normalise(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        return all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(df, folder: str, sql: str):
     cols, expected = duck_rows(folder, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
@@ -57,4 +71,4 @@ def assert_same(df, folder: str, sql: str):
     want = normalise(expected)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _close(g, w), (g, w)
