@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aerocast.operators import messages as M
 from aerocast.schemas import LANDED_TOPIC_SCHEMA
-from tests import reference as R
+from tests import rules as R
 from tests.conftest import tables
 
 # Made-up messages covering the odd shapes a topic can carry.
