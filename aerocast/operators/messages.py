@@ -38,13 +38,25 @@ _WIRE_SCHEMA = T.StructType(
     + [T.StructField(_CORRUPT, T.StringType())]
 )
 
-# The same fields as raw JSON text: null exactly when a field is absent or
-# JSON null, and a bare NaN token keeps its quotes.  Only a text that is not
-# a JSON object sets the corrupt-record column here.
-_RAW_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name, _ in READING_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
+# The same fields as raw JSON text: a bare NaN token comes back quoted, a
+# JSON string without its quotes.
+_RAW_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name, _ in READING_FIELDS])
+
+
+# Offset keys of copied messages are broadcast when there are at most this
+# many (about 40 bytes each); beyond it the whole topic is de-duplicated by
+# a keyed shuffle.
+COPY_KEYS_BROADCAST_LIMIT = 1_000_000
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than the cluster has cores: the
+    per-row parse that follows is costly.  Larger inputs keep their file
+    splits (no shuffle)."""
+    sc = df.sparkSession.sparkContext
+    if df.rdd.getNumPartitions() < sc.defaultParallelism:
+        return df.repartition(sc.defaultParallelism)
+    return df
 
 
 def decode_messages(landed: DataFrame) -> DataFrame:
@@ -52,23 +64,26 @@ def decode_messages(landed: DataFrame) -> DataFrame:
     the message bytes decoded to text.
 
     Rows landed twice verbatim share their (topic, partition, offset) and are
-    kept once.  The de-duplication shuffles on the offset key, which spreads
-    evenly whatever the station mix of the topic, into the configured number
-    of shuffle partitions: parsing, the costly per-row step, follows in the
-    same tasks, so the partition count is not left to be coalesced by data
-    size alone.
+    kept once.  Copies are rare, so only offset keys are shuffled to find
+    them: with none, nothing else moves; with a checked, bounded number,
+    their keys are broadcast and only the copied rows are de-duplicated;
+    beyond that bound the topic is de-duplicated by a keyed shuffle.
     """
-    spark = landed.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        landed.repartition(parts, *TOPIC_KEY)
-        .dropDuplicates(["topic"] + TOPIC_KEY)
-        .select(
-            *TOPIC_KEY,
-            "broker_time",
-            F.col("value").cast("string").alias("text"),
-        )
+    key = ["topic", *TOPIC_KEY]
+    landed = spread_small(landed)
+    copies = (
+        landed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(*key)
     )
+    n_copied = copies.count()
+    if n_copied == 0:
+        unique = landed
+    elif n_copied <= COPY_KEYS_BROADCAST_LIMIT:
+        tagged = landed.join(F.broadcast(copies.withColumn("_copied", F.lit(True))), key, "left")
+        once = tagged.filter(F.col("_copied")).dropDuplicates(key)
+        unique = tagged.filter(F.col("_copied").isNull()).unionByName(once).drop("_copied")
+    else:
+        unique = landed.dropDuplicates(key)
+    return unique.select(*TOPIC_KEY, "broker_time", F.col("value").cast("string").alias("text"))
 
 
 def reading_time(text: Column) -> Column:
@@ -79,16 +94,18 @@ def reading_time(text: Column) -> Column:
 
 def _typed_field(name: str, dtype: T.DataType) -> Column:
     """One reading field as its type.  A quoted "NaN" or "Infinity" is text
-    for a number and gives null, while the bare token NaN gives NaN."""
-    raw = F.col(f"_m.{name}")
+    for a number and gives null, while the bare token NaN gives NaN; only
+    rows holding such a value are read a second time, as raw text, to tell
+    the two apart."""
+    value = F.col(f"_m.{name}")
     if name == "time":
-        return reading_time(raw)
+        return reading_time(value)
     if isinstance(dtype, T.DoubleType):
-        text = F.col(f"_raw.{name}")
-        special = F.isnan(raw) | (F.abs(raw) == F.lit(float("inf")))
-        quoted = special & ~F.coalesce(text.startswith('"'), F.lit(False))
-        return F.when(F.coalesce(quoted, F.lit(False)), F.lit(None).cast(dtype)).otherwise(raw)
-    return raw
+        special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+        raw = F.from_json(F.col("text"), _RAW_SCHEMA).getField(name)
+        quoted = ~F.coalesce(raw.startswith('"'), F.lit(False))
+        return F.when(F.coalesce(special, F.lit(False)) & quoted, F.lit(None).cast(dtype)).otherwise(value)
+    return value
 
 
 def parse_messages(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -98,35 +115,37 @@ def parse_messages(decoded: DataFrame, keep: list[str] | None = None) -> DataFra
     (all fields are then null), or when a present, non-null field could not
     be read as its type (text for a number, a fraction for an integer, a
     time in another form).  The token NaN gives NaN; unknown fields are
-    ignored.  The text is read once as a map of raw values, which tells a
-    JSON object from anything else and a present field from an absent one,
-    and once against the typed schema.
+    ignored.
+
+    The text is parsed once against the typed schema: a field of the wrong
+    JSON type is nulled and sets the corrupt-record column, and anything
+    that is not a JSON object gives all nulls and sets it too.
     """
     keep = TOPIC_KEY if keep is None else keep
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    # Filters on anything derived from the parses (accepted, store_ok) must
-    # not re-parse the text, so the parses are computed once per row.
+    # Filters on anything derived from the parse (accepted, store_ok) must
+    # not re-parse the text, so the parse is computed once per row.
     parsed = with_computed_once(
-        decoded,
-        [*keep, "text"],
-        _raw=F.from_json(F.col("text"), _RAW_SCHEMA, opts),
-        _m=F.from_json(F.col("text"), _WIRE_SCHEMA, opts),
-    )
-    is_object = (
-        F.col("_raw").isNotNull()
-        & F.col(f"_raw.{_CORRUPT}").isNull()
-        & F.coalesce(F.ltrim(F.col("text")).startswith("{"), F.lit(False))
+        decoded, [*keep, "text"], _m=F.from_json(F.col("text"), _WIRE_SCHEMA, opts)
     )
-    fields, lost = [], []
+    is_object = F.coalesce(F.ltrim(F.col("text")).startswith("{"), F.lit(False))
+    fields = [
+        F.when(is_object, _typed_field(name, dtype)).otherwise(F.lit(None).cast(dtype)).alias(name)
+        for name, dtype in READING_FIELDS
+    ]
+    lost_time = F.col("_m.time").isNotNull() & F.col("time").isNull()
+    lost_number = F.lit(False)
     for name, dtype in READING_FIELDS:
-        value = F.when(is_object, _typed_field(name, dtype)).otherwise(F.lit(None).cast(dtype))
-        fields.append(value.alias(name))
-        present = F.col(f"_raw.{name}").isNotNull()
-        lost.append(present & F.col(name).isNull())
-    malformed = ~is_object
-    for cond in lost:
-        malformed = malformed | F.coalesce(cond, F.lit(False))
-    return parsed.select(*keep, "text", "_raw", *fields).select(
+        if isinstance(dtype, T.DoubleType):
+            lost_number = lost_number | (F.col(f"_m.{name}").isNotNull() & F.col(name).isNull())
+    malformed = (
+        ~is_object
+        | F.col("_m").isNull()
+        | F.col(f"_m.{_CORRUPT}").isNotNull()
+        | F.coalesce(lost_time, F.lit(False))
+        | F.coalesce(lost_number, F.lit(False))
+    )
+    return parsed.select(*keep, "text", "_m", *fields).select(
         *keep, *READING_COLUMNS, malformed.alias("malformed"), "text"
     )
 
