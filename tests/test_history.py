@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from aerocast.operators import history as H

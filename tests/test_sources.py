@@ -6,8 +6,6 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import functions as F
-
 from aerocast.operators import feed as FD
 from aerocast.session import work_dir
 from aerocast.sources.feed import poll_stations
