@@ -100,6 +100,14 @@ def _typed_field(name: str, dtype: T.DataType) -> Column:
     value = F.col(f"_m.{name}")
     if name == "time":
         return reading_time(value)
+    if isinstance(dtype, T.StringType):
+        # A number, boolean, array or object read into a text field comes
+        # back as its JSON text; only values that could be such text are
+        # read again with their JSON type kept, to null them.
+        maybe_other = value.rlike(r"^(-?[0-9]|true$|false$|\[|\{)")
+        original = F.from_json(F.col("text"), f"struct<{name}: variant>").getField(name)
+        not_text = ~F.coalesce(F.to_json(original).startswith('"'), F.lit(True))
+        return F.when(F.coalesce(maybe_other, F.lit(False)) & not_text, F.lit(None).cast(dtype)).otherwise(value)
     if isinstance(dtype, T.DoubleType):
         special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
         raw = F.from_json(F.col("text"), _RAW_SCHEMA).getField(name)
@@ -136,7 +144,7 @@ def parse_messages(decoded: DataFrame, keep: list[str] | None = None) -> DataFra
     lost_time = F.col("_m.time").isNotNull() & F.col("time").isNull()
     lost_number = F.lit(False)
     for name, dtype in READING_FIELDS:
-        if isinstance(dtype, T.DoubleType):
+        if name != "time" and isinstance(dtype, (T.DoubleType, T.StringType)):
             lost_number = lost_number | (F.col(f"_m.{name}").isNotNull() & F.col(name).isNull())
     malformed = (
         ~is_object
@@ -235,9 +243,17 @@ def dead_letters(validated: DataFrame, keep: list[str] | None = None) -> DataFra
 
 def encode_reading(prefix: str = "") -> Column:
     """JSON text of the twelve flat reading fields: every key present, nulls
-    as JSON null, time as ``yyyy-MM-dd HH:mm:ss``."""
+    as JSON null, time as ``yyyy-MM-dd HH:mm:ss``.
+
+    ``to_json`` writes NaN and infinities as quoted text, which a reader
+    takes for text in a number field; they are turned back into the bare
+    NaN, Infinity and -Infinity tokens.  Inside a JSON string every quote is
+    escaped, so the pattern only matches the number fields themselves.
+    """
     fields = [
         (calendar.clock_text(F.col(prefix + c)) if c == "time" else F.col(prefix + c)).alias(c)
         for c in READING_COLUMNS
     ]
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    numbers = "|".join(name for name, dtype in READING_FIELDS if isinstance(dtype, T.DoubleType))
+    return F.regexp_replace(text, f'"({numbers})":"(NaN|Infinity|-Infinity)"', "\"$1\":$2")

@@ -30,6 +30,9 @@ ODD_MESSAGES = [
     '{"aqi": 3, "idx": 4, "station": "\\u00c7ian Yard é", "time": "2024-01-01 00:00:00"}',
     '{"aqi": 3, "idx": 4, "station": "  padded  ", "iaqi_h": 2.5, "iaqi_pm1": 3.5, "iaqi_pm10": -1, "iaqi_pm25": 999, "time": "2024-01-01 00:00:00"}',
     '{"aqi": 3, "idx": 4, "station": "big", "iaqi_h": 1e300, "time": "2024-01-01 00:00:00"}',
+    '{"aqi": 3, "idx": 4, "station": 17, "dominentpol": true, "time": "2024-01-01 00:00:00"}',
+    '{"aqi": 3, "idx": 4, "station": "5th Gate", "dominentpol": "pm10", "iaqi_t": NaN, "time": "2024-01-01 00:00:00"}',
+    '{"aqi": 3, "idx": 4, "station": {"n": 1}, "time": 20240101}',
     "{}", "null", "", "[1, 2]", '{"aqi": 3, "idx"', "5",
 ]
 
