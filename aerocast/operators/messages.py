@@ -49,40 +49,36 @@ _RAW_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name, _ in R
 COPY_KEYS_BROADCAST_LIMIT = 1_000_000
 
 
-def spread_small(df: DataFrame) -> DataFrame:
-    """Spread an input read in fewer splits than the cluster has cores: the
-    per-row parse that follows is costly.  Larger inputs keep their file
-    splits (no shuffle)."""
-    sc = df.sparkSession.sparkContext
-    if df.rdd.getNumPartitions() < sc.defaultParallelism:
-        return df.repartition(sc.defaultParallelism)
-    return df
-
-
 def decode_messages(landed: DataFrame) -> DataFrame:
     """Landed topic rows -> one row per distinct (partition, offset), with
     the message bytes decoded to text.
 
     Rows landed twice verbatim share their (topic, partition, offset) and are
-    kept once.  Copies are rare, so only offset keys are shuffled to find
-    them: with none, nothing else moves; with a checked, bounded number,
-    their keys are broadcast and only the copied rows are de-duplicated;
-    beyond that bound the topic is de-duplicated by a keyed shuffle.
+    kept once.  An input read in fewer splits than the cluster has cores is
+    small: one shuffle on the offset key both removes copies and spreads the
+    costly parse that follows.  A larger input keeps its splits, and since
+    copies are rare only offset keys are shuffled to find them: with none,
+    nothing else moves; with a checked, bounded number, their keys are
+    broadcast and only the copied rows are de-duplicated; beyond that bound
+    the topic is de-duplicated by a keyed shuffle.
     """
     key = ["topic", *TOPIC_KEY]
-    landed = spread_small(landed)
-    copies = (
-        landed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(*key)
-    )
-    n_copied = copies.count()
-    if n_copied == 0:
-        unique = landed
-    elif n_copied <= COPY_KEYS_BROADCAST_LIMIT:
-        tagged = landed.join(F.broadcast(copies.withColumn("_copied", F.lit(True))), key, "left")
-        once = tagged.filter(F.col("_copied")).dropDuplicates(key)
-        unique = tagged.filter(F.col("_copied").isNull()).unionByName(once).drop("_copied")
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    if landed.rdd.getNumPartitions() < cores:
+        unique = landed.repartition(cores, *key).dropDuplicates(key)
     else:
-        unique = landed.dropDuplicates(key)
+        copies = (
+            landed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(*key)
+        )
+        n_copied = copies.count()
+        if n_copied == 0:
+            unique = landed
+        elif n_copied <= COPY_KEYS_BROADCAST_LIMIT:
+            tagged = landed.join(F.broadcast(copies.withColumn("_copied", F.lit(True))), key, "left")
+            once = tagged.filter(F.col("_copied")).dropDuplicates(key)
+            unique = tagged.filter(F.col("_copied").isNull()).unionByName(once).drop("_copied")
+        else:
+            unique = landed.dropDuplicates(key)
     return unique.select(*TOPIC_KEY, "broker_time", F.col("value").cast("string").alias("text"))
 
 
