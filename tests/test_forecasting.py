@@ -124,3 +124,21 @@ def test_refit_gives_the_same_model(spark, fitted):
     b = PT.score_test(split, again).select("id", *[F.col(c).alias(f"b_{c}") for c in ["pm25_t_5min", "pm25_t_30min"]])
     joined = a.join(b, "id")
     assert joined.filter((F.col("pm25_t_5min") != F.col("b_pm25_t_5min")) | (F.col("pm25_t_30min") != F.col("b_pm25_t_30min"))).count() == 0
+
+
+def test_daily_retrain_logs_a_loadable_run(spark):
+    from aerocast.operators.runs import best_run
+
+    root = work_dir(spark, "retrain-test")
+    store = learnable_store(spark, days=3, stations=2)
+    run = PT.daily_retrain(store, None, f"{root}/runs", f"{root}/models", base=SMALL).first()
+    assert run["status"] == "FINISHED" and run["experiment"] == "aq_forecasting"
+    assert run["params"]["model_type"] and len(run["metrics"]) == 18
+    assert all(run["metrics"][f"mae_t_{h}"] >= 0 and run["metrics"][f"r2_t_{h}"] <= 1 for h in range(1, 7))
+    runs = spark.read.parquet(f"{root}/runs")
+    assert best_run(runs).first()["run_id"] == run["run_id"]
+    model = registry.load_run_model(run["run_id"], run["model_path"], f"{root}/models")
+    assert model is not None
+    with pytest.raises(EmptyTrainingSetError):
+        PT.daily_retrain(store.limit(0), runs, f"{root}/runs", f"{root}/models", base=SMALL)
+    assert spark.read.parquet(f"{root}/runs").count() == 1
