@@ -106,3 +106,21 @@ def test_bootstrap_appends_ids_above_the_store(spark):
         assert r["is_weekend"] == (r["date"].weekday() >= 5)
         if r["temp"] is not None and r["rh"] is not None:
             assert r["temp_x_rh"] == r["temp"] * r["rh"]
+
+
+def test_weekday_conversion_and_location_tag(spark):
+    days = [dt.datetime(2024, 1, d) for d in range(1, 8)]  # Monday 1 January to Sunday 7 January
+    df = spark.createDataFrame([(d,) for d in days], "date timestamp_ntz")
+    rows = df.select(
+        H.calendar.weekday_monday0(F.col("date")).alias("m0"),
+        H.calendar.weekday_sunday1(F.col("date")).alias("s1"),
+        H.calendar.monday0_to_sunday1(H.calendar.weekday_monday0(F.col("date"))).alias("conv"),
+    ).collect()
+    assert [r["m0"] for r in rows] == [0, 1, 2, 3, 4, 5, 6]
+    assert [r["s1"] for r in rows] == [2, 3, 4, 5, 6, 7, 1]
+    assert all(r["conv"] == r["s1"] for r in rows)
+    hist = H.history_features(
+        spark.createDataFrame([(None, "2024-01-06 10:00:00+00:00", 1.0, 2.0, 3.0, 4.0, 5.0)], HISTORY_SCHEMA)
+    )
+    tagged = H.tag_location(hist, "Site A").first()
+    assert tagged["location_id"] == "Site A" and tagged["day_of_week"] == 5 and tagged["is_weekend"] == 1
