@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator, Sequence
-from functools import cache, lru_cache
+from functools import cache, cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -21,13 +21,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerocast.llm.text import spaced_pieces
+from aerocast.llm.text import small_batches, spaced_pieces
 
 #: How the published rank files split text into pieces that are merged alone.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces whose ids a task remembers, about 100 MB.
-REMEMBERED = 300_000
+#: Pieces whose ids, and pairs whose fit, a task remembers: about 100 MB.
+REMEMBERED = 200_000
+FITS_REMEMBERED = 1 << 18
 
 
 def default_ranks() -> str:
@@ -43,14 +44,19 @@ class ByteBpe:
         lines = (line.split() for line in rank_file.splitlines() if line)
         self.tokens = {int(rank): base64.b64decode(token) for token, rank in lines}
         self.ranks = {token.decode("latin-1"): rank for rank, token in self.tokens.items()}
-        self.find = ahocorasick.Automaton()
-        for token, rank in self.ranks.items():
-            self.find.add_word(token, (rank, len(token)))
-        self.find.make_automaton()
         self.split = regex.compile(pattern).findall
-        self.fits = lru_cache(1 << 20)(self._fits)
+        self.fits = lru_cache(FITS_REMEMBERED)(self._fits)
         self.remembered: dict[str, list[int]] = {}
 
+    @cached_property
+    def find(self) -> ahocorasick.Automaton:
+        """All tokens in one automaton; only encoding needs it."""
+        found = ahocorasick.Automaton()
+        for token, rank in self.ranks.items():
+            found.add_word(token, (rank, len(token)))
+        found.make_automaton()
+        return found
+
     def merge(self, piece: str) -> list[str]:
         """The merges as defined: join the neighbours of lowest rank, over and over."""
         parts = list(piece)
@@ -71,17 +77,17 @@ class ByteBpe:
         if piece in self.ranks:
             return [self.ranks[piece]]
         starting: list[list[tuple[int, int]]] = [[] for _ in piece]  # tokens at each place, longest last
-        for end, (token, length) in self.find.iter(piece):
-            starting[end - length + 1].append((token, length))
+        for end, match in self.find.iter(piece):
+            starting[end + 1 - match[1]].append(match)
         chosen: list[tuple[int, int]] = []
         at = 0
         while at < len(piece):
             # a place is entered in one way only, so its tokens are tried once
             while starting[at]:
-                token, length = starting[at].pop()
-                if not chosen or self.fits(chosen[-1][0], token):
-                    chosen.append((token, length))
-                    at += length
+                match = starting[at].pop()
+                if not chosen or self.fits(chosen[-1][0], match[0]):
+                    chosen.append(match)
+                    at += match[1]
                     break
             else:
                 if not chosen:
@@ -124,6 +130,7 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
 def _added(docs: DataFrame, source: str, name: str, kind: str, convert) -> DataFrame:
     """``docs`` with a column ``name`` made from ``source`` by a function of
     Arrow arrays; it replaces a column of that name."""
+    small_batches(docs.sparkSession)
     made = F.arrow_udf(convert, kind)
     row = F.struct(*(F.col(c) for c in docs.columns if c != name))
     return docs.select(row.alias("row"), made(F.col(source)).alias("made")).select("row.*", F.col("made").alias(name))

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerocast.llm.text import small_batches
 from aerocast.session import cut_lineage
 
 PROFILE_SIZE = 300
@@ -26,7 +27,7 @@ UNDETERMINED = "und"
 
 _SPACE = 32
 _PIECE = 1 << 20  # characters worked on at once, so that long texts need no more memory
-_FLUSH = 1 << 22  # n-grams gathered before they are added up
+_FLUSH = 1 << 20  # n-grams gathered before they are added up
 
 
 @cache
@@ -61,23 +62,32 @@ def top_ngrams(text: str | None, size: int) -> np.ndarray:
     return values[np.argsort(-counts, kind="stable")[:size]]
 
 
+def _add_up(values: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    found, place = np.unique(np.concatenate(values), return_inverse=True)
+    return found, np.bincount(place, np.concatenate(counts)).astype(np.int64)
+
+
 def _count_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Adds up over the whole task: a language has few different n-grams."""
+    totals: dict[str, tuple[list[np.ndarray], list[np.ndarray]]] = {}
     for batch in batches:
-        for lang, texts in batch.groupby("lang")["text"]:
-            waiting, n = [], 0
-            for k, text in enumerate(texts, 1):
-                waiting.append(ngrams(text))
-                n += len(waiting[-1])
-                if n > _FLUSH or k == len(texts):
-                    values, counts = np.unique(np.concatenate(waiting), return_counts=True)
-                    yield pd.DataFrame({"lang": lang, "ngram": values, "n": counts})
-                    waiting, n = [], 0
+        for lang, text in zip(batch["lang"], batch["text"]):
+            own = np.unique(ngrams(text), return_counts=True)
+            waiting = totals.setdefault(lang, ([], []))
+            for held, new in zip(waiting, own):
+                held.append(new)
+            if sum(map(len, waiting[0])) > _FLUSH or len(waiting[0]) > 500:
+                totals[lang] = tuple([x] for x in _add_up(*waiting))
+    for lang, waiting in totals.items():
+        values, counts = _add_up(*waiting)
+        yield pd.DataFrame({"lang": lang, "ngram": values, "n": counts})
 
 
 def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang",
                    size: int = PROFILE_SIZE) -> DataFrame:
     """Profiles (``lang``, ``ngram``, ``rank`` from 0) of every language named
     in ``docs``; rows without a language or text teach nothing."""
+    small_batches(docs.sparkSession)
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
     counts = labelled.mapInPandas(_count_ngrams, "lang string, ngram long, n long")
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "ngram")
@@ -96,6 +106,7 @@ def detector(profiles: DataFrame, size: int = PROFILE_SIZE):
     The language is ``und`` with score 0 if the text is null or has no letter,
     or if there are no profiles; ties go to the first language by name.
     """
+    small_batches(profiles.sparkSession)
     profiles = cut_lineage(profiles)
     languages = [row.lang for row in profiles.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()]
     if len(languages) > MAX_LANGUAGES:

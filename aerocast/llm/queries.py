@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocast.llm import byte_bpe, exact_dedup, language_id, mixing, simhash
-from aerocast.session import read_table
+from aerocast.llm import byte_bpe, exact_dedup, language_id, licenses, mixing, quality, scoring, sharding, simhash, token_files
+from aerocast.llm.text import full
+from aerocast.session import read_table, work_dir
 
 
 def _fold(folds: int) -> Column:
@@ -55,3 +56,50 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix of sources takes of every document."""
     found = mixing.plan_mix(read_table(spark, folder, "documents"))
     return found.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+
+
+def random_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and place of every document after a uniform shuffle into 16
+    shards of equal row counts."""
+    text = full("text")
+    rows = read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return sharding.shuffle_into_shards(rows).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures and verdict of every document."""
+    found = quality.judge(read_table(spark, folder, "documents"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & F.col("typical")).alias("kept"), "char_distance", "word_distance",
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Known licences that every document is or names in a line of its own."""
+    return licenses.scan(read_table(spark, folder, "documents"), licenses.known_licenses(spark))
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's ids in token files, as
+    read back from them."""
+    path = f"{work_dir(spark, 'tokens')}/documents"
+    token_files.write_tokens(read_table(spark, folder, "documents"), path)
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document, by a model of the documents
+    outside fold 2 of 7."""
+    held_out = F.coalesce(_fold(7) == 2, F.lit(False))
+    return scoring.score(read_table(spark, folder, "documents"), ~held_out).select(
+        "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

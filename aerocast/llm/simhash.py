@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from aerocast.llm.components import connected_components
+from aerocast.llm.text import small_batches
 from aerocast.session import cut_lineage
 
 SHINGLE_WORDS = 3
@@ -63,6 +64,8 @@ def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(``doc_id``, ``fingerprint``) of every document, the 64 bits as a long."""
 
+    small_batches(docs.sparkSession)
+
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         values = np.array([fingerprint(text, shingle_words) for text in texts], np.uint64)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, return.
@@ -44,3 +44,9 @@ def spaced_pieces(text: str) -> Iterator[str]:
         return iter((text,))
     first, *rest = text.split(" ")
     return iter((first, *(" " + piece for piece in rest)))
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let Python tasks get 1,000 rows at a time: texts are long, and the usual
+    10,000 take hundreds of megabytes in each worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
