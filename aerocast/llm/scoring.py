@@ -42,6 +42,17 @@ _PAGES = """page long, left_out boolean, doc_ids array<long>, roles array<int>,
     words binary, hashes binary"""
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """An array's lowest bytes, then the next, and so on: high bytes are mostly
+    0, and runs of them vanish when Spark compresses what it exchanges."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(width, len(data) // width).T.copy().view(kind).ravel()
+
+
 class _Page:
     """Documents of a page: each word as a place in the page's vocabulary."""
 
@@ -65,7 +76,7 @@ class _Page:
         return pa.record_batch({
             "page": pa.array([page], pa.int64()), "left_out": [left_out], "doc_ids": pa.array([self.doc_ids], pa.list_(pa.int64())),
             "roles": pa.array([self.roles], pa.list_(pa.int32())), "lengths": pa.array([list(map(len, self.texts))], pa.list_(pa.int64())),
-            "words": [np.concatenate(self.texts).tobytes()], "hashes": [hashes.tobytes()],
+            "words": [_packed(np.concatenate(self.texts))], "hashes": [hashes.tobytes()],
         })
 
 
@@ -90,7 +101,7 @@ def _keys(words: bytes, hashes: bytes, lengths: np.ndarray) -> tuple[np.ndarray,
     """Different keys of a page in order, and for each of its words the places
     of the word, the word before it and the pair among them.  Keys of words
     are even, those of pairs odd."""
-    word = np.frombuffer(words, np.int32)
+    word = _unpacked(words, np.int32)
     before = np.r_[np.int32(0), word[:-1]]  # the end of a document comes before the next
     single = np.frombuffer(hashes, np.uint64) & ~np.uint64(1)
     pair = single[before] * np.uint64(0x9E3779B97F4A7C15) + single[word]
@@ -117,8 +128,8 @@ def _requests(buckets: int):
                     if a < b:
                         yield pa.record_batch({
                             "page": pa.array([page["page"]], pa.int64()), "left_out": [page["left_out"]], "bucket": pa.array([k], pa.int32()),
-                            "keys": [keys[a:b].tobytes()], "counted": [own[0][a:b].astype(np.uint32).tobytes()],
-                            "deleted": [own[1][a:b].astype(np.uint32).tobytes()],
+                            "keys": [_packed(np.diff(keys[a:b], prepend=np.uint64(0)))], "counted": [_packed(own[0][a:b].astype(np.uint32))],
+                            "deleted": [_packed(own[1][a:b].astype(np.uint32))],
                         })
 
     return ask
@@ -127,15 +138,15 @@ def _requests(buckets: int):
 def _add_up(requests: pd.DataFrame) -> pd.DataFrame:
     """Totals of a range of keys, returned in the form of each request.  The
     first row also has the number of words and of different words counted."""
-    asked = [np.frombuffer(keys, np.uint64) for keys in requests["keys"]]
+    asked = [np.cumsum(_unpacked(steps, np.uint64)) for steps in requests["keys"]]
     keys, place = np.unique(np.concatenate(asked), return_inverse=True)
     ends = np.cumsum([len(x) for x in asked])[:-1]
     answers = requests[["page", "left_out", "bucket"]].copy()
     sums = []
     for name in ("counted", "deleted"):
-        own = np.concatenate([np.frombuffer(n, np.uint32) for n in requests[name]])
+        own = np.concatenate([_unpacked(n, np.uint32) for n in requests[name]])
         sums.append(np.bincount(place, own, len(keys)))
-        answers[name] = [part.astype(np.uint64).tobytes() for part in np.split(sums[-1][place], ends)]
+        answers[name] = [_packed(part.astype(np.uint64)) for part in np.split(sums[-1][place], ends)]
     words = (sums[0] + sums[1])[keys & np.uint64(1) == 0]
     answers["n_words"] = [int(words.sum())] + [0] * (len(answers) - 1)
     answers["n_types"] = [int((words > 0).sum())] + [0] * (len(answers) - 1)
@@ -148,7 +159,9 @@ _ANSWERS = "page long, left_out boolean, bucket int, counted binary, deleted bin
 def _page_with_totals(page: pd.DataFrame, answers: pd.DataFrame) -> tuple:
     """A page's lengths, and for each word the places and totals of its keys."""
     row, answers = page.iloc[0], answers.sort_values("bucket")
-    counted, deleted = (np.frombuffer(b"".join(answers[name]), np.uint64).astype(np.float64) for name in ("counted", "deleted"))
+    counted, deleted = (
+        np.concatenate([_unpacked(part, np.uint64) for part in answers[name]]).astype(np.float64) for name in ("counted", "deleted")
+    )
     lengths = np.asarray(row["lengths"])
     _, *places = _keys(row["words"], row["hashes"], lengths)
     return row, lengths, places, counted, deleted
