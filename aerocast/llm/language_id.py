@@ -133,7 +133,7 @@ def detector(profiles: DataFrame, size: int = PROFILE_SIZE):
     def detect(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([nearest(text) for text in texts], columns=["lang", "score"])
 
-    return detect
+    return detect.asNondeterministic()  # or Spark works it out again for each use of the result
 
 
 def identify(docs: DataFrame, profiles: DataFrame, text: str = "text") -> DataFrame:
