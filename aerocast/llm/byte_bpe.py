@@ -21,13 +21,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerocast.llm.text import small_batches, spaced_pieces
+from aerocast.llm.text import small_batches, token_pieces
 
 #: How the published rank files split text into pieces that are merged alone.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces whose ids, and pairs whose fit, a task remembers: about 100 MB.
-REMEMBERED = 200_000
+#: Pieces whose ids, and pairs whose fit, a task remembers: about 150 MB.
+REMEMBERED = 400_000
 FITS_REMEMBERED = 1 << 18
 
 
@@ -98,7 +98,7 @@ class ByteBpe:
     def encode(self, text: str | None) -> list[int]:
         """Ids of a text, without special tokens; none for null."""
         ids: list[int] = []
-        for part in spaced_pieces(text or ""):
+        for part in token_pieces(text or ""):
             known = self.remembered.get(part)
             if known is None:
                 known = [

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,8 @@ from pyspark.sql import functions as F
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, return.
 BLANKS = " \t\n\x0b\f\r"
 
-_UNSAFE_SPACE = re.compile(r"\s (?:\s|$)")
+_LONG_SPACE = re.compile(r"\s (?:\s|$)")
+_LONG_SPACE_OR_MARKS = re.compile(r"\s\s|[.,](?<![^\W_].)|\0")
 
 
 def full(text: Column | str) -> Column:
@@ -32,18 +32,23 @@ def count_words(text: Column) -> Column:
     return F.size(split_words(full(text))).cast("long")
 
 
-def spaced_pieces(text: str) -> Iterator[str]:
-    """Cut ``text`` before spaces, each piece but the first starting with one.
+def token_pieces(text: str) -> list[str]:
+    """Cut ``text`` where byte-pair tokenisers that keep " word", punctuation
+    and white space apart cut it as well, so that the ids of the pieces make up
+    those of the text and can be remembered by piece.
 
-    Byte-pair tokenisers that split " word" off as a unit encode the pieces
-    to the same ids as the whole text, so ids can be remembered by piece.  A
-    space inside a longer run of white space can belong to the run; a text
-    that holds such a run stays whole.
+    The cuts are before spaces, around line ends, and before a comma or full
+    stop after a letter or digit.  Where such a mark stands elsewhere, or white
+    space in a row, only spaces after other characters are sure cuts; a text
+    with longer runs around spaces stays whole.
     """
-    if _UNSAFE_SPACE.search(text):
-        return iter((text,))
+    if not _LONG_SPACE_OR_MARKS.search(text):
+        marked = text.replace(" ", "\0 ").replace(",", "\0,").replace(".", "\0.").replace("\n", "\0\n\0")
+        return marked.split("\0")
+    if _LONG_SPACE.search(text):
+        return [text]
     first, *rest = text.split(" ")
-    return iter((first, *(" " + piece for piece in rest)))
+    return [first, *(" " + piece for piece in rest)]
 
 
 def small_batches(spark: SparkSession) -> None:

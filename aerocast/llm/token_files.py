@@ -10,6 +10,7 @@ frequency table, checkpoints and checksums, and the documents' ids and lengths.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -21,11 +22,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from aerocast.llm import rans
-from aerocast.llm.text import small_batches, spaced_pieces
+from aerocast.llm.text import small_batches, token_pieces
 
 END_ID = 2
 BLOCK_IDS = 1 << 21
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 
 
 def default_tokenizer() -> str:
@@ -42,15 +43,17 @@ class DocumentEncoder:
         self.remembered: dict[str, np.ndarray] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
-        pieces = list(spaced_pieces(text or ""))
-        known = self.remembered
-        new = [piece for piece in dict.fromkeys(pieces) if piece not in known]
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(dict.fromkeys(pieces))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = np.array(found.ids, np.uint32).tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.uint32)
+        pieces = token_pieces(text or "")
+        found = list(map(self.remembered.get, pieces))
+        if None in found:
+            new = list(dict.fromkeys(piece for piece, ids in zip(pieces, found) if ids is None))
+            made = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            fresh = {piece: array("I", one.ids).tobytes() for piece, one in zip(new, made)}
+            found = [fresh[piece] if ids is None else ids for piece, ids in zip(pieces, found)]
+            if len(self.remembered) + len(fresh) > REMEMBERED:
+                self.remembered.clear()
+            self.remembered.update(fresh)
+        return np.frombuffer(b"".join(found), np.uint32)
 
 
 @cache
