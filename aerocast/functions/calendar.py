@@ -45,7 +45,7 @@ def day_floor(ts: Column) -> Column:
 # One pass decides whether text has any accepted shape; the parts are then
 # taken from fixed positions, which is far cheaper than one regular
 # expression per part.
-_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?$"
+_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)?\z"
 
 
 def _local_clock(text: Column) -> Column:

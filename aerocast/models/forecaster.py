@@ -27,9 +27,10 @@ from aerocast.schemas import FEATURES, FORECAST_COLUMNS, HORIZONS, TARGETS
 
 VECTOR = "_features"
 
-# Training rows per partition: about 20 MB of assembled vectors, enough work
-# per task that each boosting iteration is not dominated by scheduling.
-ROWS_PER_PARTITION = 200_000
+# Partitions of the training rows.  Fixed, since the candidate splits of the
+# trees depend on it: the same rows then give the same model on any cluster.
+# Raise it for stores whose vectors would not fit this many tasks' memory.
+TRAINING_PARTITIONS = 16
 
 
 class EmptyTrainingSetError(ValueError):
@@ -77,18 +78,17 @@ def _model_inputs(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("int").cast("double") if c == "is_weekend" else F.col(c).cast("double") for c in FEATURES})
 
 
-def fit(train: DataFrame, params: ForecasterParams = ForecasterParams()) -> PipelineModel:
+def fit(train: DataFrame, params: ForecasterParams = ForecasterParams(),
+        partitions: int = TRAINING_PARTITIONS) -> PipelineModel:
     """Fit one regressor per horizon on complete training rows (the 13
-    features and targets ``pm25_t_1`` ... ``pm25_t_6``)."""
-    spark = train.sparkSession
-    rows = assembler().transform(_model_inputs(train)).select(VECTOR, *TARGETS)
-    n = rows.count()
-    if n == 0:
-        raise EmptyTrainingSetError("the training split is empty: no complete rows to fit")
-    cap = max(1, spark.sparkContext.defaultParallelism * 4)
-    parts = max(1, min(cap, -(-n // ROWS_PER_PARTITION)))
-    assembled = rows.repartition(parts).persist()
+    features and targets ``pm25_t_1`` ... ``pm25_t_6``).  Rows are dealt out
+    and sorted by their values, so their order doesn't matter."""
+    values = [*FEATURES, *TARGETS]
+    ordered = _model_inputs(train).select(*values).repartition(partitions, *values).sortWithinPartitions(*values)
+    assembled = assembler().transform(ordered).select(VECTOR, *TARGETS).persist()
     try:
+        if assembled.isEmpty():
+            raise EmptyTrainingSetError("the training split is empty: no complete rows to fit")
 
         def fit_one(h: int):
             gbt = GBTRegressor(

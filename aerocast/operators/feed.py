@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerocast.functions import calendar
+from aerocast.functions.json_text import is_json_object
 from aerocast.functions.once import with_computed_once
 from aerocast.operators.messages import encode_reading
 from aerocast.schemas import READING_COLUMNS
@@ -47,7 +48,7 @@ def classify_polls(responses: DataFrame) -> DataFrame:
     data_is_object = F.col("_data").getField("data").isNotNull()
     reason = (
         F.when(F.coalesce(F.col("http_status") != 200, F.lit(True)), F.lit("http_status"))
-        .when(F.col("_raw").isNull(), F.lit("not_json"))
+        .when(F.col("_raw").isNull() | ~is_json_object(F.col("body")), F.lit("not_json"))
         .when(~has_data, F.lit("no_data"))
         .when(~data_is_object, F.lit("error_data"))
     )

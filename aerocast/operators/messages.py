@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from aerocast.functions import calendar
 from aerocast.functions.features import interaction_columns, live_calendar_columns
+from aerocast.functions.json_text import is_json_object
 from aerocast.functions.once import with_computed_once
 from aerocast.schemas import (
     LOCATION_MAX_CHARS,
@@ -43,42 +44,15 @@ _WIRE_SCHEMA = T.StructType(
 _RAW_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name, _ in READING_FIELDS])
 
 
-# Offset keys of copied messages are broadcast when there are at most this
-# many (about 40 bytes each); beyond it the whole topic is de-duplicated by
-# a keyed shuffle.
-COPY_KEYS_BROADCAST_LIMIT = 1_000_000
-
-
 def decode_messages(landed: DataFrame) -> DataFrame:
     """Landed topic rows -> one row per distinct (partition, offset), with
     the message bytes decoded to text.
 
     Rows landed twice verbatim share their (topic, partition, offset) and are
-    kept once.  An input read in fewer splits than the cluster has cores is
-    small: one shuffle on the offset key both removes copies and spreads the
-    costly parse that follows.  A larger input keeps its splits, and since
-    copies are rare only offset keys are shuffled to find them: with none,
-    nothing else moves; with a checked, bounded number, their keys are
-    broadcast and only the copied rows are de-duplicated; beyond that bound
-    the topic is de-duplicated by a keyed shuffle.
+    kept once; each message moves across the network once for it, which also
+    spreads the costly parse that follows.
     """
-    key = ["topic", *TOPIC_KEY]
-    cores = landed.sparkSession.sparkContext.defaultParallelism
-    if landed.rdd.getNumPartitions() < cores:
-        unique = landed.repartition(cores, *key).dropDuplicates(key)
-    else:
-        copies = (
-            landed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(*key)
-        )
-        n_copied = copies.count()
-        if n_copied == 0:
-            unique = landed
-        elif n_copied <= COPY_KEYS_BROADCAST_LIMIT:
-            tagged = landed.join(F.broadcast(copies.withColumn("_copied", F.lit(True))), key, "left")
-            once = tagged.filter(F.col("_copied")).dropDuplicates(key)
-            unique = tagged.filter(F.col("_copied").isNull()).unionByName(once).drop("_copied")
-        else:
-            unique = landed.dropDuplicates(key)
+    unique = landed.select("topic", *TOPIC_KEY, "broker_time", "value").dropDuplicates(["topic", *TOPIC_KEY])
     return unique.select(*TOPIC_KEY, "broker_time", F.col("value").cast("string").alias("text"))
 
 
@@ -126,13 +100,13 @@ def parse_messages(decoded: DataFrame, keep: list[str] | None = None) -> DataFra
     that is not a JSON object gives all nulls and sets it too.
     """
     keep = TOPIC_KEY if keep is None else keep
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
     # Filters on anything derived from the parse (accepted, store_ok) must
     # not re-parse the text, so the parse is computed once per row.
     parsed = with_computed_once(
         decoded, [*keep, "text"], _m=F.from_json(F.col("text"), _WIRE_SCHEMA, opts)
     )
-    is_object = F.coalesce(F.ltrim(F.col("text")).startswith("{"), F.lit(False))
+    is_object = is_json_object(F.col("text"))
     fields = [
         F.when(is_object, _typed_field(name, dtype)).otherwise(F.lit(None).cast(dtype)).alias(name)
         for name, dtype in READING_FIELDS

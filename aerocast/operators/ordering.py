@@ -37,14 +37,10 @@ def time_bucket(ts: Column, seconds: int) -> Column:
     return F.floor((days * 86400 + second_of_day) / F.lit(seconds)).cast("long")
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def _join_bucket_table(df: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     other = table.select(*[F.col(c).alias(f"_r{c}") for c in keys], *[c for c in table.columns if c not in keys])
     renamed = {c: f"_r{c}" for c in keys}
-    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(other[renamed[c]]) for c in keys])
+    cond = reduce(lambda a, b: a & b, [df[c] == other[renamed[c]] for c in keys])
     return df.join(other, cond, "inner").drop(*renamed.values())
 
 

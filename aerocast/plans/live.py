@@ -3,7 +3,6 @@ table shapes and live data quality."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +24,9 @@ def decoded(spark: SparkSession, tables: str) -> DataFrame:
     return M.decode_messages(landed_topic(spark, tables))
 
 
-def validated(spark: SparkSession, tables: str, keep: list[str] | None = None, shared: bool = False) -> DataFrame:
-    """Parsed and validated messages.  With ``shared``, the result is kept
-    (memory, spilling to disk) because the job reads it along several
-    branches: parsing, the costly per-row step, then runs once."""
-    keep = keep or TOPIC_KEY
-    out = M.validate(M.parse_messages(decoded(spark, tables), keep=keep))
-    return out.persist(StorageLevel.MEMORY_AND_DISK) if shared else out
+def validated(spark: SparkSession, tables: str, keep: list[str] | None = None) -> DataFrame:
+    """Parsed and validated messages, read anew from the topic by each job."""
+    return M.validate(M.parse_messages(decoded(spark, tables), keep=keep or TOPIC_KEY))
 
 
 def topic_read(spark: SparkSession, tables: str) -> DataFrame:
@@ -65,7 +60,7 @@ def with_surrogate_ids(raw: DataFrame, start: int = 0) -> DataFrame:
 
 def surrogate_ids(spark: SparkSession, tables: str, start: int = 0) -> DataFrame:
     """Ids for the raw rows above the table's current maximum ``start``."""
-    raw = M.raw_rows(validated(spark, tables, shared=True))
+    raw = M.raw_rows(validated(spark, tables))
     return with_surrogate_ids(raw, start).select(*TOPIC_KEY, "id")
 
 
@@ -81,12 +76,12 @@ def dead_letters(spark: SparkSession, tables: str) -> DataFrame:
 
 def _features_with_arrival(spark: SparkSession, tables: str) -> DataFrame:
     keep = [*TOPIC_KEY, "broker_time"]
-    return M.feature_rows(validated(spark, tables, keep=keep, shared=True), keep=keep)
+    return M.feature_rows(validated(spark, tables, keep=keep), keep=keep)
 
 
 def reading_gaps(spark: SparkSession, tables: str, step_seconds: int = 300) -> DataFrame:
     """Gaps in each station's live five-minute series."""
-    return Q.reading_gaps(M.feature_rows(validated(spark, tables, shared=True)), step_seconds)
+    return Q.reading_gaps(M.feature_rows(validated(spark, tables)), step_seconds)
 
 
 def duplicate_readings(spark: SparkSession, tables: str) -> DataFrame:
@@ -102,7 +97,7 @@ def late_messages(spark: SparkSession, tables: str) -> DataFrame:
 def station_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per-station counts of malformed, rejected, repeated and late messages."""
     keep = [*TOPIC_KEY, "broker_time"]
-    v = validated(spark, tables, keep=keep, shared=True)
+    v = validated(spark, tables, keep=keep)
     feats = M.feature_rows(v, keep=keep)
     return Q.station_quality(v, feats, Q.late_messages(feats))
 

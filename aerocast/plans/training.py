@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aerocast.models import forecaster, registry
 from aerocast.models.forecaster import ForecasterParams
 from aerocast.operators.metrics import horizon_pairs, regression_metrics
-from aerocast.operators.runs import best_run
+from aerocast.operators.runs import NoRunsError, best_run
 from aerocast.operators.training import ordered_split, training_frame
 from aerocast.schemas import FORECAST_COLUMNS, HORIZONS, TARGETS
 from aerocast.session import cut_lineage
@@ -115,7 +115,7 @@ def retrain_params(runs: DataFrame | None, base: ForecasterParams = ForecasterPa
         return base
     try:
         best = best_run(runs).first()
-    except Exception:
+    except NoRunsError:
         return base
     params = runs.filter(F.col("run_id") == best["run_id"]).select("params").first()
     return ForecasterParams.from_params(params["params"] if params else None, base)

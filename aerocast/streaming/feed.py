@@ -8,7 +8,6 @@ publishes again.)"""
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,8 +17,6 @@ from aerocast.plans.feed import outgoing_messages
 from aerocast.sources.topic import TopicSink
 from aerocast.streaming.sinks import FileTable
 
-log = logging.getLogger(__name__)
-
 POLL_INTERVAL = "300 seconds"
 
 
@@ -35,13 +32,12 @@ class PollPublishJob:
                 return
             out = outgoing_messages(batch).persist()
             messages = out.select(F.lit(None).cast("binary").alias("key"), F.encode("message", "UTF-8").alias("value"))
-            try:
-                if isinstance(self.topic, FileTable):
-                    self.topic.write_batch(messages, batch_id)
-                else:
-                    self.topic.write(messages)
-            except Exception as exc:
-                log.error("batch %s: publishing to the reading topic failed: %s", batch_id, exc)
+            # rows count as published only once they are: a failure stops the
+            # stream, and after a restart the same batch is published again
+            if isinstance(self.topic, FileTable):
+                self.topic.write_batch(messages, batch_id)
+            else:
+                self.topic.write(messages)
             self.published.write_batch(out, batch_id)
             out.unpersist()
         finally:
