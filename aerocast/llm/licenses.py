@@ -76,14 +76,30 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([*NOTICES.items(), ("MIT", MIT), ("ISC", ISC)], "license string, text string")
 
 
-def canonical(text: Column) -> Column:
-    """The text in lower case without copyright lines and punctuation, single
-    spaces between words, spelling variants replaced."""
+def _level_lines(text: Column) -> Column:
+    """The text in lower case without copyright lines and punctuation, spelling
+    variants replaced; line ends stay."""
     kept = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*$", "")
-    level = F.concat(F.lit(" "), F.regexp_replace(kept, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    for variant, form in SPELLINGS:
-        level = F.replace(level, F.lit(f" {variant} "), F.lit(f" {form} "))
-    return F.trim(F.regexp_replace(level, " +", " "))
+    level = F.concat(F.lit(" "), F.regexp_replace(kept, r"[^\p{L}\p{N}\n]+", " "), F.lit(" "))
+    return _respell(F.replace(level, F.lit("\n"), F.lit(" \n ")), SPELLINGS)
+
+
+def _respell(text: Column, spellings: tuple[tuple[str, str], ...]) -> Column:
+    for variant, form in spellings:
+        text = F.replace(text, F.lit(f" {variant} "), F.lit(f" {form} "))
+    return text
+
+
+def _one_line(level: Column) -> Column:
+    """A levelled text as its words with single spaces between them."""
+    single = F.regexp_replace(level, r"[ \n]+", " ")
+    # variants of two words may have stood across a line end
+    return F.trim(_respell(single, tuple(pair for pair in SPELLINGS if " " in pair[0])))
+
+
+def canonical(text: Column) -> Column:
+    """The form in which licence texts are compared."""
+    return _one_line(_level_lines(text))
 
 
 def scan(docs: DataFrame, licenses: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -101,8 +117,8 @@ def scan(docs: DataFrame, licenses: DataFrame, doc_id: str = "doc_id", text: str
     digests = docs.select(F.col(doc_id).alias("doc_id"), level.alias("level")).select(
         "doc_id", F.when(F.col("level") != "", F.sha2("level", 256)).alias("text_digest")
     )
-    lines = docs.select(F.col(doc_id).alias("doc_id"), F.explode(F.split(full(text), "\n")).alias("line")).select(
-        "doc_id", F.sha2(canonical(F.col("line")), 256).alias("digest")
+    lines = docs.select(F.col(doc_id).alias("doc_id"), F.explode(F.split(_level_lines(full(text)), "\n")).alias("line")).select(
+        "doc_id", F.sha2(_one_line(F.col("line")), 256).alias("digest")
     )
     notices = lines.join(known, "digest").groupBy("doc_id").agg(F.sort_array(F.collect_set("license")).alias("notices"))
     names = known.groupBy("digest").agg(F.sort_array(F.collect_set("license")).alias("licenses"))
