@@ -1,8 +1,8 @@
 """Byte-level BPE encoding in linear time, and decoding.
 
 Bytes are mapped to Latin-1 characters, so that an Aho-Corasick automaton over
-the vocabulary finds all tokens of a piece of text in one pass.  Encoding takes
-the longest token at each place and steps back where it doesn't fit the one
+the vocabulary finds the longest token at each place of a text.  Encoding takes
+it and turns to shorter ones, or steps back, where it doesn't fit the one
 before it: two tokens fit if merging their joined bytes gives these two tokens
 again.  A sequence whose neighbours all fit is exactly what the merges give.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import cache, cached_property, lru_cache
 
@@ -26,8 +27,8 @@ from aerocast.llm.text import small_batches, token_pieces
 #: How the published rank files split text into pieces that are merged alone.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces whose ids, and pairs whose fit, a task remembers: about 100 MB.
-REMEMBERED = 200_000
+#: Pieces whose ids, and pairs whose fit, a task remembers: about 200 MB.
+REMEMBERED = 1_000_000
 FITS_REMEMBERED = 1 << 18
 
 
@@ -44,16 +45,18 @@ class ByteBpe:
         lines = (line.split() for line in rank_file.splitlines() if line)
         self.tokens = {int(rank): base64.b64decode(token) for token, rank in lines}
         self.ranks = {token.decode("latin-1"): rank for rank, token in self.tokens.items()}
+        self.longest = max(map(len, self.ranks))
         self.split = regex.compile(pattern).findall
         self.fits = lru_cache(FITS_REMEMBERED)(self._fits)
-        self.remembered: dict[str, list[int]] = {}
+        self.shorter = cache(self._shorter)
+        self.remembered: dict[str, bytes] = {}
 
     @cached_property
     def find(self) -> ahocorasick.Automaton:
         """All tokens in one automaton; only encoding needs it."""
         found = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
-            found.add_word(token, (rank, len(token)))
+            found.add_word(token, rank)
         found.make_automaton()
         return found
 
@@ -72,45 +75,49 @@ class ByteBpe:
         a, b = (self.tokens[token].decode("latin-1") for token in (left, right))
         return self.merge(a + b) == [a, b]
 
+    def _shorter(self, token: int) -> int | None:
+        """The longest token that ``token`` starts with, other than itself."""
+        text = self.tokens[token].decode("latin-1")
+        return next((self.ranks[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.ranks), None)
+
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of one match of the split pattern, given as Latin-1."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        starting: list[list[tuple[int, int]]] = [[] for _ in piece]  # tokens at each place, longest last
-        for end, match in self.find.iter(piece):
-            starting[end + 1 - match[1]].append(match)
-        chosen: list[tuple[int, int]] = []
+        chosen: list[int] = []
         at = 0
         while at < len(piece):
-            # a place is entered in one way only, so its tokens are tried once
-            while starting[at]:
-                match = starting[at].pop()
-                if not chosen or self.fits(chosen[-1][0], match[0]):
-                    chosen.append(match)
-                    at += match[1]
-                    break
-            else:
-                if not chosen:
-                    raise ValueError("the vocabulary lacks a byte of the text")
-                at -= chosen.pop()[1]
-        return [token for token, _ in chosen]
-
-    def encode(self, text: str | None) -> list[int]:
+            end, token = next(self.find.iter_long(piece[at:at + self.longest]), (0, None))
+            if token is None or end + 1 != len(self.tokens[token]):
+                raise ValueError("the vocabulary lacks a byte of the text")
+            # only one sequence of fitting tokens leads to a place, so none is tried twice
+            while token is None or chosen and not self.fits(chosen[-1], token):
+                if token is None:
+                    token = chosen.pop()
+                    at -= len(self.tokens[token])
+                token = self.shorter(token)
+            chosen.append(token)
+            at += len(self.tokens[token])
+        return chosen
+
+    def _encode_part(self, part: str) -> bytes:
+        pieces = (piece.encode("utf-8", "surrogatepass").decode("latin-1") for piece in self.split(part))
+        return array("i", [token for piece in pieces for token in self.encode_piece(piece)]).tobytes()
+
+    def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text, without special tokens; none for null."""
-        ids: list[int] = []
-        for part in token_pieces(text or ""):
-            known = self.remembered.get(part)
-            if known is None:
-                known = [
-                    token for piece in self.split(part)
-                    for token in self.encode_piece(piece.encode("utf-8", "surrogatepass").decode("latin-1"))
-                ]
-                if len(self.remembered) >= REMEMBERED:
-                    self.remembered.clear()
-                if len(part) < 100:
-                    self.remembered[part] = known
-            ids += known
-        return ids
+        parts = token_pieces(text or "")
+        found = list(map(self.remembered.get, parts))
+        if None in found:
+            for k, ids in enumerate(found):
+                if ids is None:
+                    part = parts[k]
+                    found[k] = ids = self.remembered.get(part) or self._encode_part(part)
+                    if len(part) < 100:
+                        self.remembered[part] = ids
+            if len(self.remembered) > REMEMBERED:
+                self.remembered.clear()
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes of a sequence of ids."""
@@ -149,7 +156,7 @@ def encode(docs: DataFrame, text: str = "text", ranks: str | None = None,
     def convert(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _loaded(table.value, pattern)
         for batch in texts:
-            yield _lists([np.array(bpe.encode(text.as_py()), np.int32) for text in batch])
+            yield _lists([bpe.encode(text.as_py()) for text in batch])
 
     convert.__annotations__ = {"texts": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return _added(docs, text, ids, "array<int>", convert)

@@ -35,7 +35,7 @@ def test_random_texts_encode_as_by_the_library(name):
     texts = TEXTS + ["".join(draw.choices(alphabet, k=draw.randrange(60))) for _ in range(4000)]
     texts += ["".join(draw.choices("aehinorst", k=draw.randrange(40))) for _ in range(2000)]
     for text in texts:
-        ids = bpe.encode(text)
+        ids = bpe.encode(text).tolist()
         assert ids == library.encode_ordinary(text or ""), repr(text)
         assert bpe.decode(ids) == (text or "").encode()
 
