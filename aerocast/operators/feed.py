@@ -9,7 +9,7 @@ missing sensor or a short ``geo`` array.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,24 +21,31 @@ from aerocast.schemas import READING_COLUMNS
 
 _RAW_MAP = T.MapType(T.StringType(), T.StringType())
 
+# Sensor key in the feed -> flat reading field.
+SENSOR_FIELDS = [("h", "iaqi_h"), ("t", "iaqi_t"), ("pm1", "iaqi_pm1"), ("pm10", "iaqi_pm10"), ("pm25", "iaqi_pm25")]
+
+# Each sensor is a field and each coordinate a text of its own, so that a
+# malformed one leaves its neighbours alone.
 _SENSOR = T.StructType([T.StructField("v", T.DoubleType())])
 _DOCUMENT = T.StructType([
     T.StructField("data", T.StructType([
         T.StructField("aqi", T.IntegerType()),
         T.StructField("idx", T.IntegerType()),
         T.StructField("dominentpol", T.StringType()),
-        T.StructField("iaqi", T.MapType(T.StringType(), _SENSOR)),
+        T.StructField("iaqi", T.StructType([T.StructField(key, _SENSOR) for key, _ in SENSOR_FIELDS])),
         T.StructField("city", T.StructType([
             T.StructField("name", T.StringType()),
-            T.StructField("geo", T.ArrayType(T.DoubleType())),
+            T.StructField("geo", T.ArrayType(T.StringType())),
         ])),
         T.StructField("time", T.StructType([T.StructField("s", T.StringType())])),
     ])),
 ])
 _DATA_AS_MAP = T.StructType([T.StructField("data", _RAW_MAP)])
 
-# Sensor key in the feed -> flat reading field.
-SENSOR_FIELDS = [("h", "iaqi_h"), ("t", "iaqi_t"), ("pm1", "iaqi_pm1"), ("pm10", "iaqi_pm10"), ("pm25", "iaqi_pm25")]
+
+def _finite(number: Column) -> Column:
+    """The number, or null for NaN and infinities, which JSON lacks."""
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
 
 
 def classify_polls(responses: DataFrame) -> DataFrame:
@@ -77,7 +84,7 @@ def flatten(kept: DataFrame, keep: list[str] | None = None) -> DataFrame:
     kept = with_computed_once(kept, kept.columns, _d=doc)
     d = F.col("_d")
     sensors = [
-        F.try_element_at(d.getField("iaqi"), F.lit(key)).getField("v").alias(name)
+        _finite(d.getField("iaqi").getField(key).getField("v")).alias(name)
         for key, name in SENSOR_FIELDS
     ]
     geo = d.getField("city").getField("geo")
@@ -86,8 +93,8 @@ def flatten(kept: DataFrame, keep: list[str] | None = None) -> DataFrame:
         "idx": d.getField("idx"),
         "dominentpol": d.getField("dominentpol"),
         "station": d.getField("city").getField("name"),
-        "station_coords_lat": F.get(geo, 0),
-        "station_coords_lon": F.get(geo, 1),
+        "station_coords_lat": _finite(F.get(geo, 0).try_cast("double")),
+        "station_coords_lon": _finite(F.get(geo, 1).try_cast("double")),
         "time": calendar.parse_clock_text(d.getField("time").getField("s"), plain_space=True),
     }
     cols = []

@@ -15,18 +15,17 @@ from aerocast.operators.ordering import following_values, global_rank, time_buck
 from aerocast.schemas import FEATURES, HORIZONS, TARGETS
 
 # Width of the time slices that ordered work is split into: per-station
-# work by the hour, work across all stations by the minute.
-STATION_BUCKET_SECONDS = 3600
+# work by the day, work across all stations by the minute.
+STATION_BUCKET_SECONDS = 86400
 GLOBAL_BUCKET_SECONDS = 60
 
 TRAIN_FRACTION_NUM, TRAIN_FRACTION_DEN = 4, 5
 
 
-def lead_targets(store: DataFrame, horizon: int = len(HORIZONS)) -> DataFrame:
-    """PM2.5 one to ``horizon`` readings later at the same station, for every
-    stored row with a station and a date."""
+def _with_targets(store: DataFrame, horizon: int, columns: list) -> DataFrame:
+    """Keys, ``columns`` and targets of every stored row with a station and a date."""
     rows = store.filter(F.col("location_id").isNotNull() & F.col("date").isNotNull()).select(
-        "id", "location_id", "date", "pm25"
+        "id", "location_id", "date", *columns
     )
     return following_values(
         rows,
@@ -36,21 +35,21 @@ def lead_targets(store: DataFrame, horizon: int = len(HORIZONS)) -> DataFrame:
         "pm25",
         horizon,
         "pm25_t_{}",
-    ).select("id", "location_id", "date", "pm25", *[f"pm25_t_{h}" for h in range(1, horizon + 1)])
+    )
 
 
-def _with_features(store: DataFrame, targets: DataFrame) -> DataFrame:
-    feats = store.select(
-        "id", *[F.col(c).cast("int").alias(c) if c == "is_weekend" else F.col(c) for c in FEATURES if c != "pm25"]
-    )
-    return targets.join(feats, "id")
+def lead_targets(store: DataFrame, horizon: int = len(HORIZONS)) -> DataFrame:
+    """PM2.5 one to ``horizon`` readings later at the same station, for every
+    stored row with a station and a date."""
+    return _with_targets(store, horizon, ["pm25"])
 
 
 def usability(store: DataFrame) -> DataFrame:
     """Every dated, named row with its features, targets and ``reason``:
     'feature' when a model input is null or NaN, else 'target' when a target
     is, else null (usable for training)."""
-    rows = _with_features(store, lead_targets(store))
+    features = [F.col(c).cast("int").alias(c) if c == "is_weekend" else F.col(c) for c in FEATURES]
+    rows = _with_targets(store, len(HORIZONS), features)
     feature_bad = ~all_present(FEATURES)
     target_bad = ~all_present(TARGETS)
     reason = F.when(feature_bad, F.lit("feature")).when(target_bad, F.lit("target"))

@@ -3,6 +3,8 @@ forecast, survives save and reload, and serves requests."""
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
 import json
 import math
 
@@ -13,8 +15,11 @@ from aerocast.functions.features import interaction_columns, live_calendar_colum
 from aerocast.models import forecaster, registry
 from aerocast.models.forecaster import EmptyTrainingSetError, ForecasterParams
 from aerocast.plans import forecasting, training as PT
+from aerocast.plans import streams as S
 from aerocast.schemas import FEATURES
 from aerocast.session import work_dir
+from aerocast.streaming.live import ModelSource
+from tests.test_streaming import blocks, stage
 
 # Small boosting settings keep the test quick; the production defaults are
 # exercised by the registered jobs.
@@ -117,6 +122,23 @@ def test_pinned_and_best_model_loading(spark, fitted):
         registry.load_pinned_model(runs, "nope", root)
 
 
+def test_running_stream_takes_over_a_better_run(spark, fitted):
+    root = work_dir(spark, "swap-test")
+    now = dt.datetime(2024, 5, 1)
+    runs = []
+    for run_id, error in [("first", 2.0), ("better", 1.0)]:
+        registry.save_model(fitted[1], run_id, root)
+        metrics = {f"mae_t_{h}": error for h in range(1, 7)}
+        runs.append(registry.run_row(spark, run_id, "test", "FINISHED", now, now, {}, metrics, registry.model_uri(run_id)))
+    batches = itertools.count()
+    models = ModelSource(lambda: runs[0] if next(batches) < 2 else runs[0].union(runs[1]), root)
+    stage(blocks(spark)[1], f"{root}/topic")
+    job = S.run_live(spark, f"{root}/topic", root, models, write_raw=False, write_features=False, write_dead_letters=False)
+    log = job.tables.batch_log.read(spark).orderBy("batch_id").collect()
+    assert [row["model_run_id"] for row in log] == ["first", "first", "better", "better"]
+    assert all(row["predictions"] > 0 and not row["failed_sinks"] for row in log)
+
+
 def test_refit_gives_the_same_model(spark, fitted):
     split, model = fitted
     again = PT.fit_on_split(split, SMALL)

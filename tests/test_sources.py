@@ -59,6 +59,20 @@ def test_poll_then_filter_and_flatten(spark):
     assert flat["Ç"]["station_coords_lat"] == 1.5 and flat["Ç"]["iaqi_h"] == 50.0
 
 
+def test_malformed_sensors_and_coordinates_leave_their_neighbours(spark):
+    # invented documents with one malformed value each
+    docs = [
+        _doc(1, iaqi={"h": 5, "t": {"v": 21.5}, "pm1": {"v": "NaN"}, "pm10": {"v": "high"}, "pm25": {"v": 7}}),
+        _doc(2, city={"name": "Two", "geo": ["north", 2.5]}),
+        _doc(3, iaqi=[1, 2]),
+    ]
+    polls = spark.createDataFrame([(k, 200, body) for k, body in enumerate(docs)], "poll_id long, http_status int, body string")
+    one, two, three = FD.feed_flatten(polls).orderBy("poll_id").collect()
+    assert (one.iaqi_h, one.iaqi_t, one.iaqi_pm1, one.iaqi_pm10, one.iaqi_pm25) == (None, 21.5, None, None, 7.0)
+    assert (two.station, two.station_coords_lat, two.station_coords_lon) == ("Two", None, 2.5)
+    assert three.iaqi_h is None and three.station == "Station 3" and three.time is not None
+
+
 def test_ensure_tables_is_idempotent(spark):
     loc = work_dir(spark, "warehouse")
     first = ensure_tables(spark, "aq_test", loc)
