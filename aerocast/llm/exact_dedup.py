@@ -9,7 +9,7 @@ their text.  A false hit costs one row's move, never a wrong result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocast.llm.text import full
@@ -18,6 +18,9 @@ from aerocast.llm.text import full
 #: let about 6 % of the single rows move; far fewer only let more rows move.
 FILTER_BITS = 1 << 27
 
+#: Parts that the rows of a group of equal texts are dealt into.
+GROUP_PARTS = 1024
+
 
 def _position(text: Column, filter_bits: int) -> Column:
     return F.pmod(F.xxhash64(text), F.lit(filter_bits))
@@ -67,11 +70,15 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     single = narrow.where(~F.col("maybe_repeated")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest"
     )
-    maybe = narrow.where("maybe_repeated").select("doc_id", "digest")
-    groups = maybe.groupBy("digest").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    maybe = narrow.where("maybe_repeated").select(
+        "doc_id", "digest", F.pmod(F.xxhash64("doc_id"), F.lit(GROUP_PARTS)).alias("part")
+    )
+    # a group's parts are summed up first, so no task gets all rows of a large group
+    whole = Window.partitionBy("digest")
+    groups = maybe.groupBy("digest", "part").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("n")).select(
+        "digest", "part", F.max("keep_id").over(whole).alias("keep_id"), F.sum("n").over(whole).alias("group_size")
     )
-    repeated = maybe.join(groups, "digest").select("doc_id", "keep_id", "group_size", "digest")
+    repeated = maybe.join(groups, ["digest", "part"]).select("doc_id", "keep_id", "group_size", "digest")
     return single.union(repeated).select(
         "doc_id", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
