@@ -1,13 +1,15 @@
-"""Licence scan by digest: a text is a known licence if both are the same once
-case, punctuation, copyright lines and spelling variants are levelled out.
+"""Licence scan: a text is a known licence if both are the same once case,
+punctuation, line ends, copyright statements, names of holders and spelling
+variants are levelled out.  A licence may have a heading of any words.
 
-Whole texts are compared, and each line of a text by itself as well, since
-documents often carry a one-line notice.  Only digests are joined.
+Notices that grant a licence by name are found wherever their words stand in a
+row.  The known texts are few and go to every task, whole ones as digests, so
+each document is read and levelled once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerocast.llm.text import full
@@ -70,18 +72,41 @@ IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR
 PERFORMANCE OF THIS SOFTWARE."""
 
 
+#: Characters of the heading that may stand before a licence: titles, and
+#: copyright lines in other forms than the usual.
+HEADING = 300
+
+#: A levelled line that states a copyright: the word or sign, then (c), a year
+#: or a placeholder of it.  Licences also have lines that only start with the word.
+_STATEMENT = r"(?m)^ (?:portions )?(?:copyright (?:c|\d{4}|year|yyyy)|c (?:\d{4}|year|yyyy)) [^\n]*$"
+
+#: Places where licences name their holder, as (pattern, form used).
+_HOLDERS = (
+    (r" provided by .{1,200}? as is ", " provided as is "),
+    (r" provided as is and .{1,200}? disclaims? all ", " provided as is and disclaims all "),
+    (r" in no event shall .{1,200}? be liable ", " in no event shall be liable "),
+    (r" neither the names? of .{1,200}? nor ", " neither the name nor "),
+)
+
+_ENDING = 20  # characters by which most texts are told from licences
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """(``license``, ``text``) of the notices and short licences given here.  A
-    table of the same columns with more texts can take its place."""
-    return spark.createDataFrame([*NOTICES.items(), ("MIT", MIT), ("ISC", ISC)], "license string, text string")
+    """(``license``, ``text``, ``notice``) of the licences, without their
+    headings, and of the notices given here.  A table of the same columns with
+    more texts can take its place."""
+    texts = [(name, text.partition("\n\n")[2], False) for name, text in (("MIT", MIT), ("ISC", ISC))]
+    notices = [(name, text, True) for name, text in NOTICES.items()]
+    return spark.createDataFrame(texts + notices, "license string, text string, notice boolean")
 
 
 def _level_lines(text: Column) -> Column:
-    """The text in lower case without copyright lines and punctuation, spelling
-    variants replaced; line ends stay."""
-    kept = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*$", "")
-    level = F.concat(F.lit(" "), F.regexp_replace(kept, r"[^\p{L}\p{N}\n]+", " "), F.lit(" "))
-    return _respell(F.replace(level, F.lit("\n"), F.lit(" \n ")), SPELLINGS)
+    """The text in lower case without punctuation, spelling variants replaced;
+    line ends stay, with a space on both sides."""
+    signs = F.replace(F.lower(text), F.lit("©"), F.lit("(c)"))
+    level = F.regexp_replace(signs, r"[^\p{L}\p{N}\n]+", " ")
+    level = F.concat(F.lit(" "), F.replace(level, F.lit("\n"), F.lit(" \n ")), F.lit(" "))
+    return _respell(F.regexp_replace(level, "  +", " "), SPELLINGS)
 
 
 def _respell(text: Column, spellings: tuple[tuple[str, str], ...]) -> Column:
@@ -91,15 +116,31 @@ def _respell(text: Column, spellings: tuple[tuple[str, str], ...]) -> Column:
 
 
 def _one_line(level: Column) -> Column:
-    """A levelled text as its words with single spaces between them."""
+    """A levelled text as its words with a space on both sides of each."""
     single = F.regexp_replace(level, r"[ \n]+", " ")
     # variants of two words may have stood across a line end
-    return F.trim(_respell(single, tuple(pair for pair in SPELLINGS if " " in pair[0])))
+    return _respell(single, tuple(pair for pair in SPELLINGS if " " in pair[0]))
+
+
+def _without_holders(words: Column) -> Column:
+    for pattern, form in _HOLDERS:
+        words = F.regexp_replace(words, pattern, form)
+    return words
+
+
+def _level(texts: DataFrame) -> DataFrame:
+    """Adds ``all_words`` of ``text``, and ``words`` without copyright statements.
+    Each step is a projection of its own, so that none is worked out twice."""
+    lines = texts.withColumn("level", _level_lines(full("text"))).drop("text")
+    kept = lines.withColumn("kept", F.regexp_replace("level", _STATEMENT, " "))
+    words = kept.withColumn("words", _one_line(F.col("kept")))
+    same = F.col("kept") == F.col("level")
+    return words.withColumn("all_words", F.when(same, F.col("words")).otherwise(_one_line(F.col("level")))).drop("level", "kept")
 
 
-def canonical(text: Column) -> Column:
-    """The form in which licence texts are compared."""
-    return _one_line(_level_lines(text))
+def _constant(rows: list, kind: str) -> Column:
+    """Rows as an array that is the same for all documents."""
+    return F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.asDict().items())) for row in rows)).cast(f"array<struct<{kind}>>")
 
 
 def scan(docs: DataFrame, licenses: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -107,24 +148,35 @@ def scan(docs: DataFrame, licenses: DataFrame, doc_id: str = "doc_id", text: str
 
     Returns ``doc_id``, ``text_digest`` (SHA-256 of the levelled text, null if
     nothing is left of it), ``licenses`` (sorted names of those whose text the
-    whole document is) and ``notices`` (of those that one of its lines is).
-    Rows that share an id are one document whose findings are joined.
+    whole document is, but for a heading) and ``notices`` (of those that a
+    notice in it names).  Rows that share an id are one document whose notices
+    are joined.
     """
-    known = licenses.select(
-        F.col("license"), F.sha2(canonical(full("text")), 256).alias("digest")
-    ).where(F.col("digest") != F.sha2(F.lit(""), 256)).distinct()
-    level = canonical(full(text))
-    digests = docs.select(F.col(doc_id).alias("doc_id"), level.alias("level")).select(
-        "doc_id", F.when(F.col("level") != "", F.sha2("level", 256)).alias("text_digest")
-    )
-    lines = docs.select(F.col(doc_id).alias("doc_id"), F.explode(F.split(_level_lines(full(text)), "\n")).alias("line")).select(
-        "doc_id", F.sha2(_one_line(F.col("line")), 256).alias("digest")
-    )
-    notices = lines.join(known, "digest").groupBy("doc_id").agg(F.sort_array(F.collect_set("license")).alias("notices"))
-    names = known.groupBy("digest").agg(F.sort_array(F.collect_set("license")).alias("licenses"))
+    known = _level(licenses).where("words != ' '")
+    body = _without_holders(F.col("words"))
+    whole = known.select(
+        "license", F.right("words", F.lit(_ENDING)).alias("ending"), F.length(body).alias("size"), F.sha2(body, 256).alias("digest"),
+        F.when(F.col("notice"), 0).otherwise(HEADING).alias("heading"),
+    ).distinct().collect()
+    # few texts speak of licences, so the others skip the notices that do
+    speaks = F.contains("all_words", F.lit(" licens"))
+    short = known.where("notice").select("license", F.col("all_words").alias("words"), speaks.alias("speaks")).distinct().collect()
+    wholes = _constant(whole, "license string, ending string, size int, digest string, heading int")
+    notices = _constant(short, "license string, words string, speaks boolean")
+    silent = _constant([row for row in short if not row.speaks], "license string, words string, speaks boolean")
+    endings = F.array(*map(F.lit, sorted({row.ending for row in whole}))).cast("array<string>")
+
+    level = _level(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
+    found = level.select(
+        "doc_id", F.when(F.col("words") != " ", F.sha2(F.trim("words"), 256)).alias("text_digest"),
+        F.when(F.exists(endings, lambda ending: F.endswith("words", ending)), body).alias("body"),
+        F.filter(F.when(speaks, notices).otherwise(silent), lambda known: F.contains("all_words", known["words"])).alias("named"),
+    ).withColumn("length", F.length("body"))
+    same = F.filter(wholes, lambda known: F.col("length").between(known["size"], known["size"] + known["heading"])
+                    & (F.sha2(F.right("body", known["size"]), 256) == known["digest"]))
+    names = lambda rows: F.sort_array(F.array_distinct(F.transform(rows, lambda row: row["license"])))
     none = F.array().cast("array<string>")
-    return (
-        digests.join(names, F.col("text_digest") == F.col("digest"), "left").drop("digest")
-        .join(notices.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")), "left")
-        .select("doc_id", "text_digest", F.coalesce("licenses", none).alias("licenses"), F.coalesce("notices", none).alias("notices"))
-    )
+    rows = found.select("doc_id", "text_digest", F.when(F.col("length") > 0, names(same)).otherwise(none).alias("licenses"),
+                        names(F.col("named")).alias("named"))
+    joined = F.flatten(F.collect_set("named").over(Window.partitionBy("doc_id")))
+    return rows.select("doc_id", "text_digest", "licenses", F.sort_array(F.array_distinct(joined)).alias("notices"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from textwrap import wrap
+
 from aerocast.llm import licenses
 from aerocast.llm.queries import document_licenses
 from aerocast.session import read_table
@@ -21,6 +23,21 @@ def test_altered_texts_are_found(spark):
     }
 
 
+def test_wrapping_and_headings_do_not_matter(spark):
+    headings = ["", "The MIT License (MIT)\n\n", "The ISC License\n\n", "# License\n\n"]
+    years = ["Copyright (c) 2020 A. Person\n\n", "© 2019 A. Person\nAll rights reserved.\n\n", "Copyright The Authors\n"]  # made up
+    texts = [
+        (name, heading + year + "\n".join(wrap(text.partition("<holder>")[2], width)))
+        for name, text in (("MIT", licenses.MIT), ("ISC", licenses.ISC))
+        for heading in headings for year in years for width in range(40, 100, 7)
+    ]
+    starts = {line.split()[0].lower() for _, text in texts for line in text.split("\n")[5:] if line}
+    assert "copyright" in starts  # also lines of the licence itself
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = {row.doc_id: row.licenses for row in licenses.scan(docs, licenses.known_licenses(spark)).collect()}
+    assert found == {k: [name] for k, (name, _) in enumerate(texts)}
+
+
 def test_stored_table(spark):
     folder = tables("sf0.01")
     texts = {row.doc_id: row.text for row in read_table(spark, folder, "documents").collect()}
