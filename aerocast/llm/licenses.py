@@ -9,6 +9,9 @@ each document is read and levelled once.
 
 from __future__ import annotations
 
+import json
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,37 +43,19 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
 }
 
-MIT = """MIT License
-
-Copyright (c) <year> <holder>
-
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation
-the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
-to permit persons to whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of
-the Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
-THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
-AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
-CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS
-IN THE SOFTWARE."""
-
-ISC = """ISC License
+#: Words before a licence's name that make it a notice.
+GRANTS = ("under", "under the", "under a", "under the terms of the", "under the terms and conditions of the", "subject to the terms of the",
+          "under either of", "OSI Approved ::")
 
-Copyright (c) <year> <holder>
-
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER
-IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
-PERFORMANCE OF THIS SOFTWARE."""
+#: Full texts by licence, each with a heading in a paragraph of its own.
+TEXTS = {
+    path.name.removesuffix(".txt"): path.read_text("utf-8")
+    for path in sorted((files("aerocast.llm") / "license_texts").iterdir(), key=lambda path: path.name)
+}
+MIT, ISC = TEXTS["MIT"], TEXTS["ISC"]
 
+#: The line after which many copies of a licence end.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 #: Characters of the heading that may stand before a licence: titles, and
 #: copyright lines in other forms than the usual.
@@ -80,23 +65,35 @@ HEADING = 300
 #: or a placeholder of it.  Licences also have lines that only start with the word.
 _STATEMENT = r"(?m)^ (?:portions )?(?:copyright (?:c|\d{4}|year|yyyy)|c (?:\d{4}|year|yyyy)) [^\n]*$"
 
-#: Places where licences name their holder, as (pattern, form used).
-_HOLDERS = (
+#: Places where copies of a licence differ: names of holders, marks of lists,
+#: addresses and older wordings, as (pattern, form used).
+_FREE_WORDS = (
     (r" provided by .{1,200}? as is ", " provided as is "),
     (r" provided as is and .{1,200}? disclaims? all ", " provided as is and disclaims all "),
     (r" in no event shall .{1,200}? be liable ", " in no event shall be liable "),
     (r" neither the names? of .{1,200}? nor ", " neither the name nor "),
+    (r" (?:\d|[a-c]|i{1,3}) (redistributions? (?:of|in)|neither the name) ", " $1 "),
+    (r" modify and or distribute ", " modify and distribute "),
+    (r" including the next paragraph ", " "),
+    (r" if not (?:write to the free software foundation inc .{1,80}? usa|see http www gnu org licenses) ", " if not see "),
 )
 
 _ENDING = 20  # characters by which most texts are told from licences
 
 
+def _notices() -> list[tuple[str, str]]:
+    names = json.loads((files("aerocast.llm") / "license_names.json").read_text("utf-8"))
+    granted = [(license, f"{grant} {name}") for license, known in names.items() for name in known for grant in GRANTS]
+    return [*NOTICES.items(), *granted, *((license, f"SPDX-License-Identifier: {license}") for license in {*names, *TEXTS})]
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """(``license``, ``text``, ``notice``) of the licences, without their
-    headings, and of the notices given here.  A table of the same columns with
-    more texts can take its place."""
-    texts = [(name, text.partition("\n\n")[2], False) for name, text in (("MIT", MIT), ("ISC", ISC))]
-    notices = [(name, text, True) for name, text in NOTICES.items()]
+    """(``license``, ``text``, ``notice``) of the common licences, without
+    their headings, and of the notices that name them.  A table of the same
+    columns with more texts can take its place."""
+    texts = [(name, text.partition("\n\n")[2], False) for name, text in TEXTS.items()]
+    texts += [(name, text.partition(_END_OF_TERMS)[0] + _END_OF_TERMS, False) for name, text, _ in texts if _END_OF_TERMS in text]
+    notices = [(name, text, True) for name, text in _notices()]
     return spark.createDataFrame(texts + notices, "license string, text string, notice boolean")
 
 
@@ -122,8 +119,8 @@ def _one_line(level: Column) -> Column:
     return _respell(single, tuple(pair for pair in SPELLINGS if " " in pair[0]))
 
 
-def _without_holders(words: Column) -> Column:
-    for pattern, form in _HOLDERS:
+def _without_free_words(words: Column) -> Column:
+    for pattern, form in _FREE_WORDS:
         words = F.regexp_replace(words, pattern, form)
     return words
 
@@ -140,7 +137,7 @@ def _level(texts: DataFrame) -> DataFrame:
 
 def _constant(rows: list, kind: str) -> Column:
     """Rows as an array that is the same for all documents."""
-    return F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.asDict().items())) for row in rows)).cast(f"array<struct<{kind}>>")
+    return F.from_json(F.lit(json.dumps([row.asDict() for row in rows])), f"array<struct<{kind}>>")
 
 
 def scan(docs: DataFrame, licenses: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -153,7 +150,7 @@ def scan(docs: DataFrame, licenses: DataFrame, doc_id: str = "doc_id", text: str
     are joined.
     """
     known = _level(licenses).where("words != ' '")
-    body = _without_holders(F.col("words"))
+    body = _without_free_words(F.col("words"))
     whole = known.select(
         "license", F.right("words", F.lit(_ENDING)).alias("ending"), F.length(body).alias("size"), F.sha2(body, 256).alias("digest"),
         F.when(F.col("notice"), 0).otherwise(HEADING).alias("heading"),
@@ -164,7 +161,7 @@ def scan(docs: DataFrame, licenses: DataFrame, doc_id: str = "doc_id", text: str
     wholes = _constant(whole, "license string, ending string, size int, digest string, heading int")
     notices = _constant(short, "license string, words string, speaks boolean")
     silent = _constant([row for row in short if not row.speaks], "license string, words string, speaks boolean")
-    endings = F.array(*map(F.lit, sorted({row.ending for row in whole}))).cast("array<string>")
+    endings = F.from_json(F.lit(json.dumps(sorted({row.ending for row in whole}))), "array<string>")
 
     level = _level(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
     found = level.select(

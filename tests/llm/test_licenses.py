@@ -38,6 +38,30 @@ def test_wrapping_and_headings_do_not_matter(spark):
     assert found == {k: [name] for k, (name, _) in enumerate(texts)}
 
 
+def test_common_licences_and_their_notices(spark):
+    bsd = licenses.TEXTS["BSD-3-Clause"].replace("the University", "Some Company").replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")
+    header = """# Copyright 2020 A. Person
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+import os"""
+    gnu = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    whole = [(name, text) for name, text in licenses.TEXTS.items()]
+    whole += [("BSD-3-Clause", bsd), ("Apache-2.0", licenses.TEXTS["Apache-2.0"].partition("   APPENDIX")[0])]
+    named = [("Apache-2.0", header), ("GPL-3.0", gnu), ("MIT", "// SPDX-License-Identifier: MIT\nint x;"),
+             ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy"),
+             ("MIT", "/* (c) 2020 A. Person. Released under the MIT license */\nvar x"), ("CC-BY-4.0", "Shared under CC BY 4.0, see there.")]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(whole + named)], "doc_id long, text string")
+    found = {row.doc_id: row for row in licenses.scan(docs, licenses.known_licenses(spark)).collect()}
+    assert [found[k].licenses for k in range(len(whole))] == [[name] for name, _ in whole]
+    assert [found[k + len(whole)].notices for k in range(len(named))] == [[name] for name, _ in named]
+    # a licence's own text names no other licence as its terms
+    assert all(set(found[k].notices) <= {name} for k, (name, _) in enumerate(whole))
+
+
 def test_stored_table(spark):
     folder = tables("sf0.01")
     texts = {row.doc_id: row.text for row in read_table(spark, folder, "documents").collect()}
