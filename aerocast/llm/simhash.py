@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from aerocast.llm.components import connected_components
-from aerocast.llm.text import small_batches
+from aerocast.llm.text import full, small_batches
 from aerocast.session import cut_lineage
 
 SHINGLE_WORDS = 3
@@ -184,9 +184,17 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
-    """The documents of which no near copy has a smaller id.  Rows without an
-    id can't be told apart and stay; rows that share an id are one document
-    and stay or go together."""
-    found = near_groups(docs, doc_id, text, **settings)
-    copies = found.where("doc_id != component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(copies, doc_id, "left_anti").select(*docs.columns)
+    """Exactly one document of each group of near copies: one with the smallest
+    id, or any if none has an id.  Rows that share an id are told apart by
+    their texts, and of rows that share both one stays."""
+    # rows without an id come last
+    key = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.sha2(full(text), 256).alias("text"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    found = near_groups(docs.select(key.alias("key"), F.col(text).alias("text")), "key", "text", **settings)
+    copies = cut_lineage(
+        found.groupBy(F.col("doc_id").alias("key"), (F.col("doc_id") == F.col("component_id")).alias("first")).count()
+        .where("not first or count > 1").select("key", "first")
+    )
+    single = rows.join(copies, "key", "left_anti").select("row")
+    repeated = rows.join(copies.where("first"), "key", "left_semi").groupBy("key").agg(F.any_value("row").alias("row"))
+    return single.union(repeated.select("row")).select("row.*")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from aerocast.llm import simhash
 from aerocast.llm.components import connected_components
@@ -82,7 +83,15 @@ def test_odd_rows(odd_docs, no_docs):
     clashing = odd_docs.withColumnsRenamed({"lang": "fingerprint", "source": "component_id"})
     kept = simhash.drop_near_copies(clashing)
     assert kept.columns == clashing.columns
-    assert kept.where("doc_id is null").count() == odd_docs.where("doc_id is null").count()
+    assert kept.count() == len({row.component_id for row in simhash.near_groups(odd_docs.withColumn("doc_id", F.xxhash64("text"))).collect()})
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Also where rows share an id or have none."""
+    rows = [(1, "one text of some words"), (2, "one text of some words"), (2, "quite another thing to read"),
+            (3, "the same id and text"), (3, "the same id and text"), (None, "no id at all here"), (None, "no id at all here")]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted({rows[0], rows[2], rows[3], rows[5]}, key=str)
 
 
 def test_long_chain_is_one_component(spark):
