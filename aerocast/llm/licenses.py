@@ -161,13 +161,18 @@ def scan(docs: DataFrame, licenses: DataFrame, doc_id: str = "doc_id", text: str
     wholes = _constant(whole, "license string, ending string, size int, digest string, heading int")
     notices = _constant(short, "license string, words string, speaks boolean")
     silent = _constant([row for row in short if not row.speaks], "license string, words string, speaks boolean")
+    # of the other notices, the last words are few and seldom met
+    last_words = F.from_json(F.lit(json.dumps(sorted({f" {row.words.split()[-1]} " for row in short if not row.speaks}))), "array<string>")
     endings = F.from_json(F.lit(json.dumps(sorted({row.ending for row in whole}))), "array<string>")
 
     level = _level(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
     found = level.select(
         "doc_id", F.when(F.col("words") != " ", F.sha2(F.trim("words"), 256)).alias("text_digest"),
         F.when(F.exists(endings, lambda ending: F.endswith("words", ending)), body).alias("body"),
-        F.filter(F.when(speaks, notices).otherwise(silent), lambda known: F.contains("all_words", known["words"])).alias("named"),
+        F.filter(
+            F.when(speaks, notices).when(F.exists(last_words, lambda word: F.contains("all_words", word)), silent),
+            lambda known: F.contains("all_words", known["words"]),
+        ).alias("named"),
     ).withColumn("length", F.length("body"))
     same = F.filter(wholes, lambda known: F.col("length").between(known["size"], known["size"] + known["heading"])
                     & (F.sha2(F.right("body", known["size"]), 256) == known["digest"]))
