@@ -27,10 +27,10 @@ from aerocast.schemas import FEATURES, FORECAST_COLUMNS, HORIZONS, TARGETS
 
 VECTOR = "_features"
 
-# Partitions of the training rows.  Fixed, since the candidate splits of the
-# trees depend on it: the same rows then give the same model on any cluster.
-# Raise it for stores whose vectors would not fit this many tasks' memory.
-TRAINING_PARTITIONS = 16
+# Training rows in one partition (about 50 MB of vectors).  The number of
+# partitions follows from the row count alone, since the candidate splits of
+# the trees depend on it: the same rows give the same model on any cluster.
+ROWS_PER_PARTITION = 200_000
 
 
 class EmptyTrainingSetError(ValueError):
@@ -79,11 +79,12 @@ def _model_inputs(df: DataFrame) -> DataFrame:
 
 
 def fit(train: DataFrame, params: ForecasterParams = ForecasterParams(),
-        partitions: int = TRAINING_PARTITIONS) -> PipelineModel:
+        rows_per_partition: int = ROWS_PER_PARTITION) -> PipelineModel:
     """Fit one regressor per horizon on complete training rows (the 13
     features and targets ``pm25_t_1`` ... ``pm25_t_6``).  Rows are dealt out
     and sorted by their values, so their order doesn't matter."""
     values = [*FEATURES, *TARGETS]
+    partitions = -(-train.count() // rows_per_partition) or 1
     ordered = _model_inputs(train).select(*values).repartition(partitions, *values).sortWithinPartitions(*values)
     assembled = assembler().transform(ordered).select(VECTOR, *TARGETS).persist()
     try:
