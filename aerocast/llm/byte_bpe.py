@@ -22,14 +22,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerocast.llm.text import small_batches, token_pieces
+from aerocast.llm.text import Remembered, small_parts, token_pieces
 
 #: How the published rank files split text into pieces that are merged alone.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces whose ids, and pairs whose fit, a task remembers: about 200 MB.
-REMEMBERED = 1_000_000
-FITS_REMEMBERED = 1 << 18
+#: Pairs of tokens whose fit a task remembers: about 15 MB.
+FITS_REMEMBERED = 1 << 16
 
 
 def default_ranks() -> str:
@@ -49,7 +48,7 @@ class ByteBpe:
         self.split = regex.compile(pattern).findall
         self.fits = lru_cache(FITS_REMEMBERED)(self._fits)
         self.shorter = cache(self._shorter)
-        self.remembered: dict[str, bytes] = {}
+        self.remembered = Remembered()
 
     @cached_property
     def find(self) -> ahocorasick.Automaton:
@@ -106,18 +105,8 @@ class ByteBpe:
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text, without special tokens; none for null."""
-        parts = token_pieces(text or "")
-        found = list(map(self.remembered.get, parts))
-        if None in found:
-            for k, ids in enumerate(found):
-                if ids is None:
-                    part = parts[k]
-                    found[k] = ids = self.remembered.get(part) or self._encode_part(part)
-                    if len(part) < 100:
-                        self.remembered[part] = ids
-            if len(self.remembered) > REMEMBERED:
-                self.remembered.clear()
-        return np.frombuffer(b"".join(found), np.int32)
+        codes = self.remembered.encode(token_pieces(text or ""), lambda new: map(self._encode_part, new))
+        return np.frombuffer(codes, np.int32)
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes of a sequence of ids."""
@@ -137,7 +126,6 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
 def _added(docs: DataFrame, source: str, name: str, kind: str, convert) -> DataFrame:
     """``docs`` with a column ``name`` made from ``source`` by a function of
     Arrow arrays; it replaces a column of that name."""
-    small_batches(docs.sparkSession)
     made = F.arrow_udf(convert, kind)
     row = F.struct(*(F.col(c) for c in docs.columns if c != name))
     return docs.select(row.alias("row"), made(F.col(source)).alias("made")).select("row.*", F.col("made").alias(name))
@@ -156,7 +144,8 @@ def encode(docs: DataFrame, text: str = "text", ranks: str | None = None,
     def convert(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _loaded(table.value, pattern)
         for batch in texts:
-            yield _lists([bpe.encode(text.as_py()) for text in batch])
+            for part in small_parts(batch):
+                yield _lists([bpe.encode(text.as_py()) for text in part])
 
     convert.__annotations__ = {"texts": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return _added(docs, text, ids, "array<int>", convert)
@@ -170,7 +159,9 @@ def decode(docs: DataFrame, ids: str = "ids", ranks: str | None = None, decoded:
     def convert(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _loaded(table.value, SPLIT_PATTERN)
         for batch in lists:
-            yield pa.array([bpe.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in batch], pa.binary())
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                yield pa.array([bpe.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in part], pa.binary())
 
     convert.__annotations__ = {"lists": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return _added(docs, ids, decoded, "binary", convert)

@@ -36,10 +36,10 @@ def _letters() -> np.ndarray:
     return np.array([chr(code).isalpha() for code in range(0x110000)])
 
 
-def ngrams(text: str | None) -> np.ndarray:
-    """The n-grams of a text as integers, 21 bits a character, repeats kept."""
+def ngrams(text: str | None) -> Iterator[np.ndarray]:
+    """The n-grams of a text as integers, 21 bits a character, repeats kept;
+    those of a long text in several arrays."""
     text = (text or "").lower()
-    found = [np.empty(0, np.int64)]
     for start in range(0, len(text), _PIECE):
         # two characters more on both sides keep n-grams over the cut
         piece = text[max(0, start - 1):start + _PIECE + 1]
@@ -52,13 +52,23 @@ def ngrams(text: str | None) -> np.ndarray:
         if start + _PIECE < len(text):
             inside[-1] = False
         left, mid, right = left[inside], mid[inside], right[inside]
-        found += [mid, mid << 21 | right, left << 42 | mid << 21 | right, (left << 21 | mid)[left == _SPACE]]
-    return np.concatenate(found)
+        yield np.concatenate([mid, mid << 21 | right, left << 42 | mid << 21 | right, (left << 21 | mid)[left == _SPACE]])
+
+
+def count_ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Different n-grams of a text in ascending order, and how often each
+    occurs.  Counts are added up piece by piece, so memory is bounded by the
+    number of different n-grams, not by the length of the text."""
+    values, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    for piece in ngrams(text):
+        own = np.unique(piece, return_counts=True)
+        values, counts = _add_up([values, own[0]], [counts, own[1]]) if len(values) else own
+    return values, counts
 
 
 def top_ngrams(text: str | None, size: int) -> np.ndarray:
     """The ``size`` most frequent n-grams, ties by value."""
-    values, counts = np.unique(ngrams(text), return_counts=True)
+    values, counts = count_ngrams(text)
     return values[np.argsort(-counts, kind="stable")[:size]]
 
 
@@ -72,7 +82,7 @@ def _count_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     totals: dict[str, tuple[list[np.ndarray], list[np.ndarray]]] = {}
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
-            own = np.unique(ngrams(text), return_counts=True)
+            own = count_ngrams(text)
             waiting = totals.setdefault(lang, ([], []))
             for held, new in zip(waiting, own):
                 held.append(new)
@@ -138,7 +148,9 @@ def detector(profiles: DataFrame, size: int = PROFILE_SIZE):
 
 def identify(docs: DataFrame, profiles: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, which replace columns of
-    these names.  See :func:`detector` for the values."""
+    these names.  See :func:`detector` for the values; repeated rows get the
+    same ones.  Profiles of more than ``MAX_LANGUAGES`` languages are an error,
+    since every task holds all profiles."""
     detect = detector(profiles)
     rows = docs.drop("lang_pred", "score")
     return rows.select(F.struct("*").alias("row"), detect(F.col(text)).alias("found")).select(

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocast.llm import byte_bpe, exact_dedup, language_id, licenses, mixing, quality, scoring, sharding, simhash, token_files
+from aerocast.llm import byte_bpe, exact_dedup, language_id, licenses, mixing, periodic_runs, quality, repeated_lines, resampling, scoring, sharding, simhash, token_files
 from aerocast.llm.text import full
 from aerocast.session import read_table, work_dir
 
@@ -103,3 +103,34 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.score(read_table(spark, folder, "documents"), ~held_out).select(
         "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def drawn_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight and score of every document by its likeness to the ``benchmark``
+    texts, and the rank of the tenth that is drawn."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = resampling.resample(docs, read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of lines and of dropped lines of every document, and the digest
+    of what stays of its text."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_lines.drop_shared_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(full("text"), 256).alias("kept_sha256")
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its strongest run, and the
+    digests of all runs and of the text without their repeats."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    line = lambda run: F.concat_ws(",", run.start, run.length, run.period)
+    runs = F.array_join(F.concat(F.transform("runs", line), F.array(F.lit(""))), "\n")  # each line ends in a line feed
+    strongest = F.col("strongest")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.start", "strongest.length", "strongest.period",
+        F.floor(1000 * strongest.length / strongest.period).alias("exponent_milli"),
+        F.sha2(runs, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

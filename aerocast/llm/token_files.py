@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from aerocast.llm import rans
-from aerocast.llm.text import small_batches, token_pieces
+from aerocast.llm.text import Remembered, token_pieces
 
 END_ID = 2
 BLOCK_IDS = 1 << 21
-REMEMBERED = 1_000_000
 
 
 def default_tokenizer() -> str:
@@ -40,20 +39,14 @@ class DocumentEncoder:
     def __init__(self, content: bytes):
         self.tokenizer = Tokenizer.from_buffer(content)
         self.tokenizer.encode_special_tokens = True  # in a text they are ordinary text
-        self.remembered: dict[str, np.ndarray] = {}
+        self.remembered = Remembered()
+
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        for made in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
+            yield array("I", made.ids).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
-        pieces = token_pieces(text or "")
-        found = list(map(self.remembered.get, pieces))
-        if None in found:
-            new = list(dict.fromkeys(piece for piece, ids in zip(pieces, found) if ids is None))
-            made = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            fresh = {piece: array("I", one.ids).tobytes() for piece, one in zip(new, made)}
-            found = [fresh[piece] if ids is None else ids for piece, ids in zip(pieces, found)]
-            if len(self.remembered) + len(fresh) > REMEMBERED:
-                self.remembered.clear()
-            self.remembered.update(fresh)
-        return np.frombuffer(b"".join(found), np.uint32)
+        return np.frombuffer(self.remembered.encode(token_pieces(text or ""), self._encode_pieces), np.uint32)
 
 
 @cache
@@ -82,13 +75,13 @@ def _pack(part: int, block: int, doc_ids: list[int | None], texts: list[np.ndarr
 def write_tokens(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text",
                  tokenizer: str | None = None, end_id: int = END_ID) -> None:
     """Writes the ids of all texts to a new folder, by ascending document id,
-    ``end_id`` after each.  A null text is empty; null ids come first.
+    ``end_id`` after each.  A null text is empty; null ids come first, and rows
+    with equal ids are ordered by text.
 
     ``tokenizer`` is the path of a byte-level tokeniser file that the driver
     can open; its few megabytes go to the tasks.
     """
     spark = docs.sparkSession
-    small_batches(spark)
     with open(tokenizer or default_tokenizer(), "rb") as file:
         content = spark.sparkContext.broadcast(file.read())
 
@@ -109,7 +102,7 @@ def write_tokens(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str =
             yield _pack(part, block, doc_ids, texts)
 
     ordered = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(pack, SCHEMA).write.parquet(path)
 
 

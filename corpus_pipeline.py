@@ -17,31 +17,37 @@ from aerocast.session import read_table, work_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in which a language was found; it fills in a missing label."""
-    found = language_id.identify(docs, language_id.learn_profiles(docs))
-    filled = found.where(F.col("lang_pred") != language_id.UNDETERMINED).withColumn(
-        "lang", F.coalesce("lang", "lang_pred")
-    )
-    return filled.select(*docs.columns)
+    """Documents in which a language was found; it fills in a missing label.
+    Null texts and those without a letter go; repeated rows stay repeated."""
+    find = language_id.detector(language_id.learn_profiles(docs))
+    found = docs.select(F.struct("*").alias("row"), find(F.col("text")).getField("lang").alias("found"))
+    known = found.where(F.col("found") != language_id.UNDETERMINED)
+    return known.select(*(
+        F.coalesce("row.lang", "found").alias(c) if c == "lang" else F.col("row").getField(c).alias(c) for c in docs.columns
+    ))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts, the one with the largest id;
+    repeated rows are copies too."""
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies; rows that share an id, or
+    have none, are judged by their texts like any other."""
     return simhash.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them; a null source is a
+    source of its own."""
     return mixing.mix(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with the ids of their byte-level BPE tokens."""
+    """``doc_id``, ``lang`` and ``source`` of the documents with the ids of
+    their byte-level BPE tokens."""
     return byte_bpe.encode(docs).select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 

@@ -26,7 +26,7 @@ def test_ngrams_equal_a_plain_count_also_over_cuts(monkeypatch):
     want = plain_ngrams(text)
     for size in (1, 2, 3, 7, 1000):
         monkeypatch.setattr(language_id, "_PIECE", size)
-        assert np.sort(language_id.ngrams(text)).tolist() == want
+        assert np.repeat(*language_id.count_ngrams(text)).tolist() == want
 
 
 def test_held_out_documents_get_their_language(spark):
