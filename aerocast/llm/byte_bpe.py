@@ -13,7 +13,7 @@ import base64
 import os
 from array import array
 from collections.abc import Iterator, Sequence
-from functools import cache, cached_property, lru_cache
+from functools import cache, cached_property
 
 import ahocorasick
 import numpy as np
@@ -27,8 +27,8 @@ from aerocast.llm.text import Remembered, small_parts, token_pieces
 #: How the published rank files split text into pieces that are merged alone.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pairs of tokens whose fit a task remembers: about 15 MB.
-FITS_REMEMBERED = 1 << 16
+#: Pairs of tokens whose fit a task remembers: about 25 MB.
+FITS_REMEMBERED = 1 << 18
 
 
 def default_ranks() -> str:
@@ -46,7 +46,7 @@ class ByteBpe:
         self.ranks = {token.decode("latin-1"): rank for rank, token in self.tokens.items()}
         self.longest = max(map(len, self.ranks))
         self.split = regex.compile(pattern).findall
-        self.fits = lru_cache(FITS_REMEMBERED)(self._fits)
+        self.known_fits: dict[int, bool] = {}
         self.shorter = cache(self._shorter)
         self.remembered = Remembered()
 
@@ -70,9 +70,16 @@ class ByteBpe:
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
-    def _fits(self, left: int, right: int) -> bool:
-        a, b = (self.tokens[token].decode("latin-1") for token in (left, right))
-        return self.merge(a + b) == [a, b]
+    def fits(self, left: int, right: int) -> bool:
+        """Whether the merges leave these two tokens side by side as they are."""
+        pair = left << 32 | right
+        known = self.known_fits.get(pair)
+        if known is None:
+            if len(self.known_fits) >= FITS_REMEMBERED:
+                self.known_fits.clear()
+            a, b = (self.tokens[token].decode("latin-1") for token in (left, right))
+            known = self.known_fits[pair] = self.merge(a + b) == [a, b]
+        return known
 
     def _shorter(self, token: int) -> int | None:
         """The longest token that ``token`` starts with, other than itself."""
