@@ -9,12 +9,14 @@ _WHITE_SPACE = " \t\r\n"
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether text is shaped as one JSON object with nothing but white space
-    around it; false for null.  Its members are left to the parser, which
-    reads the first value and ignores what follows."""
+    """Whether text is one JSON object with nothing but white space around it;
+    false for null.  Its members are left to the parser, which reads the first
+    value and ignores what follows."""
     inner = F.trim(text, F.lit(_WHITE_SPACE))
-    one = F.when(
-        # only text with such a seam can hold a second object
-        inner.rlike(r"\}\s*,?\s*\{"), F.json_array_length(F.concat(F.lit("["), inner, F.lit("]"))) == 1
-    ).otherwise(F.lit(True))
-    return F.coalesce(inner.startswith("{") & inner.endswith("}") & one, F.lit(False))
+    # the bare tokens NaN and Infinity, which the parser takes, count as numbers
+    plain = F.regexp_replace(inner, r"\b(NaN|Infinity|INF)\b", "0")
+    # text can only go on behind the object if it has a closing brace before its end
+    alone = (F.locate("}", inner) == F.char_length(inner)) | (
+        F.json_array_length(F.concat(F.lit("["), plain, F.lit("]"))) == 1
+    )
+    return F.coalesce(inner.startswith("{") & inner.endswith("}") & alone, F.lit(False))

@@ -7,8 +7,9 @@ ordered series into time buckets, do the row-level work inside
 (key, bucket) groups, and carry what crosses a bucket boundary through a
 small per-bucket table:
 
-* ``global_rank`` numbers rows 1..n in order: bucket counts, a running sum
-  over that small table, then ``row_number`` inside each bucket.
+* ``global_rank`` numbers rows 1..n in order: bucket counts, running sums
+  over that small table (bucket by bucket inside coarser buckets, if given),
+  then ``row_number`` inside each bucket.
 * ``following_values`` gives the values 1..k rows ahead: each bucket
   borrows the first k rows of the buckets after it, then ``lead`` runs
   inside the bucket.
@@ -44,10 +45,25 @@ def _join_bucket_table(df: DataFrame, table: DataFrame, keys: list[str]) -> Data
     return df.join(other, cond, "inner").drop(*renamed.values())
 
 
+def _rows_before(counts: DataFrame, keys: list[str], levels: list[str]) -> DataFrame:
+    """``counts`` (rows ``_n`` of each bucket) with ``_before``, the rows of all
+    earlier buckets.  The running sum restarts in each coarser bucket, whose own
+    rows before it are added; only the coarsest level is summed in one go."""
+    *coarser, finest = levels
+    group = keys + coarser
+    inside = (Window.partitionBy(*group) if group else Window).orderBy(finest).rowsBetween(Window.unboundedPreceding, -1)
+    own = counts.withColumn("_before", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    if not coarser:
+        return own
+    above = _rows_before(counts.groupBy(*group).agg(F.sum("_n").alias("_n")), keys, coarser)
+    joined = _join_bucket_table(own, above.select(*group, F.col("_before").alias("_above")), group)
+    return joined.withColumn("_before", F.col("_before") + F.col("_above")).drop("_above")
+
+
 def global_rank(
     df: DataFrame,
     order_cols: list[str],
-    bucket: Column,
+    buckets: Column | list[Column],
     partition_cols: list[str] | None = None,
     rank_col: str = "rank",
     total_col: str | None = None,
@@ -56,27 +72,26 @@ def global_rank(
     order within ``partition_cols`` (the whole frame when empty), and when
     ``total_col`` is given, the partition's row count.
 
-    ``order_cols`` must be unique within a partition.  Equals a single
-    ``row_number`` window but no task holds more than one bucket.
+    ``order_cols`` must be unique within a partition.  ``buckets`` are one or
+    more levels, coarsest first, each of which must not decrease along the
+    order inside the one before.  Equals a single ``row_number`` window, but no
+    task holds more than one bucket of the finest level, or one row for each
+    coarsest bucket.
     """
     keys = list(partition_cols or [])
-    b = df.withColumn(_B, bucket)
-    counts = b.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_n"))
-    w = (Window.partitionBy(*keys) if keys else Window).orderBy(_B).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    extra = []
+    levels = {f"{_B}_{k}": b for k, b in enumerate(buckets if isinstance(buckets, list) else [buckets])}
+    b = df.withColumns(levels)
+    counts = b.groupBy(*keys, *levels).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = _rows_before(counts, keys, list(levels)).drop("_n")
     if total_col:
-        whole = Window.partitionBy(*keys) if keys else Window.partitionBy()
-        extra = [F.sum("_n").over(whole).cast("long").alias(total_col)]
-    offsets = counts.select(
-        *keys, _B, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"), *extra
-    )
-    joined = _join_bucket_table(b, offsets, keys + [_B])
-    inner = Window.partitionBy(*keys, _B).orderBy(*order_cols)
+        totals = counts.groupBy(*keys).agg(F.sum("_n").cast("long").alias(total_col))
+        # without keys this is one row
+        offsets = _join_bucket_table(offsets, totals, keys) if keys else offsets.join(F.broadcast(totals))
+    joined = _join_bucket_table(b, offsets, [*keys, *levels])
+    inner = Window.partitionBy(*keys, *levels).orderBy(*order_cols)
     return joined.withColumn(
         rank_col, (F.col("_before") + F.row_number().over(inner)).cast("long")
-    ).drop(_B, "_before")
+    ).drop(*levels, "_before")
 
 
 def following_values(

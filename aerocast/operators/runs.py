@@ -68,3 +68,44 @@ def run_metrics_long(runs: DataFrame) -> DataFrame:
         F.when(matched, F.regexp_extract("metric", pattern, 2).try_cast("int")).alias("horizon"),
         "value",
     )
+
+
+def serving_periods(runs: DataFrame) -> DataFrame:
+    """Which run serves from when: ``run_id``, ``model_path``, ``serves_from``
+    and ``serves_until`` (null for the last), without overlap.
+
+    A run can serve from its end on if it has a model; of these the first in
+    the selection order serves.  The run table holds one row per training run,
+    so the ordered windows over it stay small.
+    """
+    ready = scored_runs(runs).filter(F.col("model_path").isNotNull() & F.col("end_time").isNotNull())
+    # the smallest of these structs is the best run
+    place = F.struct(F.col("score").isNull().alias("unscored"), "score", (-F.unix_micros(F.col("start_time").cast("timestamp"))).alias("age"), "run_id", "model_path")
+    best = ready.select("end_time", F.min(place).over(Window.orderBy("end_time")).alias("best")).distinct()
+    by_time = Window.orderBy("end_time")
+    changes = best.withColumn("previous", F.lag("best.run_id").over(by_time)).filter(
+        ~F.col("previous").eqNullSafe(F.col("best.run_id"))
+    )
+    return changes.select(
+        "best.run_id", "best.model_path", F.col("end_time").alias("serves_from"),
+        F.lead("end_time").over(by_time).alias("serves_until"),
+    )
+
+
+def with_serving_run(rows: DataFrame, time: str, periods: DataFrame) -> DataFrame:
+    """``rows`` with the ``run_id`` serving at their ``time``; rows before the
+    first run are left out.
+
+    Rows meet only the periods of their own day: the periods are laid out as
+    one row a day, and days after the last change count as its day.
+    """
+    last = periods.agg(F.max("serves_from")).first()[0]
+    day = F.least(F.to_date(time), F.lit(last).cast("date"))
+    until = F.coalesce("serves_until", "serves_from")
+    days = periods.select(
+        F.col("run_id").alias("_run"), "serves_from", "serves_until",
+        F.explode(F.sequence(F.to_date("serves_from"), F.to_date(until))).alias("_day"),
+    )
+    serving = (F.col(time) >= F.col("serves_from")) & F.coalesce(F.col(time) < F.col("serves_until"), F.lit(True))
+    joined = rows.withColumn("_on", day).join(days, (F.col("_on") == F.col("_day")) & serving)
+    return joined.select(*rows.columns, F.col("_run").alias("run_id"))

@@ -75,14 +75,13 @@ def ordered_split(frame: DataFrame) -> DataFrame:
     """Label the first floor(0.8 n) rows in (date, id) order 'train' and the
     rest 'test', across stations, unshuffled.
 
-    The exact global rank comes from per-minute counts, a running sum over
-    that small table and a ``row_number`` inside each minute, so no task
-    sorts the whole table.  No gap is left between the parts, so the last
+    The exact global rank comes from row counts, summed up by day and by
+    minute within each day, and a ``row_number`` inside each minute, so no
+    task sorts the whole table.  No gap is left between the parts, so the last
     training rows take their targets from the test period.
     """
-    ranked = global_rank(
-        frame, ["date", "id"], time_bucket(F.col("date"), GLOBAL_BUCKET_SECONDS), total_col="_total"
-    )
+    day, minute = (time_bucket(F.col("date"), width) for width in (STATION_BUCKET_SECONDS, GLOBAL_BUCKET_SECONDS))
+    ranked = global_rank(frame, ["date", "id"], [day, minute], total_col="_total")
     train = F.col("rank") * TRAIN_FRACTION_DEN <= F.col("_total") * TRAIN_FRACTION_NUM
     return ranked.withColumn("split", F.when(train, F.lit("train")).otherwise(F.lit("test"))).drop("_total")
 

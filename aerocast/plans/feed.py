@@ -3,8 +3,6 @@ poll coverage and publishing to the reading topic."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +12,6 @@ from aerocast.schemas import READING_COLUMNS
 from aerocast.session import read_table, work_dir
 from aerocast.sources.topic import TopicSink
 
-log = logging.getLogger(__name__)
-
 
 def responses(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "feed_responses")
@@ -47,25 +43,17 @@ def outgoing_messages(polls: DataFrame) -> DataFrame:
     return flat.select("poll_id", *READING_COLUMNS, encode_reading().alias("message"))
 
 
-def publish(messages: DataFrame, sink: TopicSink) -> dict:
-    """Publish each message unkeyed; a failed publish is reported, not
-    raised, so the poller keeps running."""
-    try:
-        sink.write(messages.select(F.lit(None).cast("binary").alias("key"), F.encode("message", "UTF-8").alias("value")))
-        return {"published": True, "error": None}
-    except Exception as exc:
-        log.error("publishing readings failed: %s", exc)
-        return {"published": False, "error": str(exc)}
+def publish(messages: DataFrame, sink: TopicSink) -> None:
+    """Publish each message unkeyed."""
+    sink.write(messages.select(F.lit(None).cast("binary").alias("key"), F.encode("message", "UTF-8").alias("value")))
 
 
 def feed_poll_publish(spark: SparkSession, tables: str, sink: TopicSink | None = None) -> DataFrame:
     """Filter, flatten and encode the polls, publish them to the reading
-    topic and return the published rows."""
+    topic and return the published rows; a failed publish is an error."""
     sink = sink or TopicSink.files(work_dir(spark, "reading-topic"))
     out = outgoing_messages(responses(spark, tables))
-    report = publish(out, sink)
-    if not report["published"]:
-        log.warning("poll results were not published: %s", report["error"])
+    publish(out, sink)
     return out
 
 

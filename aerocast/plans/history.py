@@ -81,7 +81,7 @@ def bootstrap(
     feats = H.history_features(files.read_history_csv(spark, csv_path))
     start = current_store.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     keyed = feats.filter(F.col("location_id").isNotNull() & F.col("date").isNotNull())
-    ranked = global_rank(keyed, ["location_id", "date"], time_bucket(F.col("date"), 3600), rank_col="_rank")
+    ranked = global_rank(keyed, ["location_id", "date"], F.struct("location_id", time_bucket(F.col("date"), 86400)), rank_col="_rank")
     rows = ranked.select(
         (F.lit(start) + F.col("_rank")).cast("long").alias("id"),
         "location_id",
