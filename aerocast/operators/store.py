@@ -3,13 +3,14 @@ the model-input scan, a consistency audit and per-station percentiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocast.functions import calendar
-from aerocast.functions.features import is_missing
+from aerocast.functions.features import interaction_columns, is_missing, live_calendar_columns
 from aerocast.schemas import FEATURES, INTERACTIONS
 
+PRODUCTS = [name for name, _, _ in INTERACTIONS]
 PREVIEW_COLUMNS = ["id", "date", "pm1", "pm10", "pm25", "rh", "temp"]
 
 
@@ -114,6 +115,44 @@ def feature_audit(store: DataFrame) -> DataFrame:
     )
 
 
+def _differs(stored: Column, computed: Column) -> Column:
+    """Whether two numbers differ by more than rounding; null equals only null
+    and NaN only NaN."""
+    far = F.abs(stored - computed) > F.lit(1e-9) * F.greatest(F.abs(stored), F.abs(computed))
+    return (
+        F.when(stored.isNull() | computed.isNull(), stored.isNull() != computed.isNull())
+        .when(F.isnan(stored) | F.isnan(computed), F.isnan(stored) != F.isnan(computed))
+        .otherwise(far)
+    )
+
+
+def without_key(store: DataFrame) -> DataFrame:
+    """Stored rows that name no reading: station or date is missing."""
+    return store.filter(F.col("location_id").isNull() | F.col("date").isNull())
+
+
+def repaired(store: DataFrame) -> DataFrame:
+    """Each reading once, the row with the greatest id, with calendar fields
+    and products worked out anew in the live convention; ``changed`` tells
+    whether any of them was stored otherwise.
+
+    Rows are picked by an aggregate that combines before the shuffle, so a
+    reading stored very often costs no more than any other.
+    """
+    measures = ["id", "location_id", "date", *FEATURES[:5], "created_at"]
+    derived = FEATURES[5:]
+    newest = _dated(store).groupBy("location_id", "date").agg(F.max_by(F.struct(*measures[3:-1], *derived, "id", "created_at"), "id").alias("_row"))
+    rows = newest.select("location_id", "date", "_row.*")
+    fresh = rows.select(
+        *measures, F.struct(*derived).alias("_stored"), *live_calendar_columns(F.col("date")), *interaction_columns()
+    )
+    changed = F.lit(False)
+    for name in derived:
+        was = F.col("_stored").getField(name)
+        changed = changed | (_differs(was, F.col(name)) if name in PRODUCTS else ~was.eqNullSafe(F.col(name)))
+    return fresh.select(*measures[:-1], *derived, "created_at", changed.alias("changed"))
+
+
 def pm25_quantiles(store: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per-station median, 90th and 99th percentile of PM2.5, each an actual
     stored value within 1/accuracy of its rank.  The sketch is merged

@@ -11,13 +11,35 @@ from aerocast.operators import requests as RQ
 from aerocast.operators import store as S
 from aerocast.operators import training as TR
 from aerocast.plans import training as PT
-from aerocast.session import read_table
+from aerocast.session import read_table, work_dir
+from aerocast.sources.versions import VersionedTable
 
 
 def feature_store(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "feature_store")
 
 
+def feature_store_repair(spark: SparkSession, tables: str, target: VersionedTable | None = None) -> DataFrame:
+    """Write the repaired feature store as the first version of a new table,
+    with the rows that name no reading in quarantine beside it."""
+    target = target or VersionedTable(f"{work_dir(spark, 'store-repair')}/feature_store")
+    store = feature_store(spark, tables)
+    target.replace(rows=S.repaired(store), quarantine=S.without_key(store))
+    return target.read(spark)
+
+
+def repair_again(spark: SparkSession, table: VersionedTable) -> DataFrame:
+    """Repair a table's current version; what is in quarantine stays there."""
+    store, quarantine = table.read(spark), table.read(spark, "quarantine")
+    table.replace(rows=S.repaired(store), quarantine=quarantine.unionByName(S.without_key(store.drop("changed"))))
+    return table.read(spark)
+
+
+def rolling_backtest(spark: SparkSession, tables: str, folds: int = 4) -> DataFrame:
+    """Forecast error over successive periods, trained on earlier readings."""
+    return PT.rolling_backtest(feature_store(spark, tables), folds)
+
+
 def row_count(spark: SparkSession, tables: str) -> DataFrame:
     """Stored readings per station."""
     return S.row_count(feature_store(spark, tables))

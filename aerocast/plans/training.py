@@ -4,6 +4,8 @@ held-out tail, and the daily retrain that logs a run."""
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -13,6 +15,7 @@ from aerocast.models import forecaster, registry
 from aerocast.models.forecaster import ForecasterParams
 from aerocast.operators.metrics import horizon_pairs, regression_metrics
 from aerocast.operators.runs import NoRunsError, best_run
+from aerocast.operators.store_ids import is_live
 from aerocast.operators.training import ordered_split, training_frame
 from aerocast.schemas import FORECAST_COLUMNS, HORIZONS, TARGETS
 from aerocast.session import cut_lineage
@@ -121,6 +124,31 @@ def retrain_params(runs: DataFrame | None, base: ForecasterParams = ForecasterPa
     return ForecasterParams.from_params(params["params"] if params else None, base)
 
 
+def fit_and_log(
+    split: DataFrame, params: ForecasterParams, runs_path: str, models_root: str, experiment: str = EXPERIMENT
+) -> tuple[DataFrame, dict[str, float]]:
+    """Fit on the training rows of ``split``, evaluate on its test rows, save
+    the model and then append its run row.  Returns the run and its metrics;
+    an empty training split raises and logs nothing."""
+    start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    model = fit_on_split(split, params)
+    metrics = {}
+    for row in model_metrics(split, model).collect():
+        h = row["horizon"]
+        for kind in ("mae", "mse", "r2"):
+            value = row[kind]
+            metrics[f"{kind}_t_{h}"] = float("nan") if value is None else float(value)
+    run_id = registry.new_run_id()
+    registry.save_model(model, run_id, models_root)
+    end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run = registry.run_row(
+        split.sparkSession, run_id, experiment, "FINISHED", start, end,
+        {"model_type": MODEL_TYPE, **params.as_params()}, metrics, registry.model_uri(run_id),
+    )
+    registry.append_run(run, runs_path)
+    return run, metrics
+
+
 def daily_retrain(
     store: DataFrame,
     runs: DataFrame | None,
@@ -135,29 +163,69 @@ def daily_retrain(
     There is no quality gate: the run-selection rule decides what serves.
     An empty training split raises and logs nothing.
     """
-    start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    params = retrain_params(runs, base)
+    run, _ = fit_and_log(split_frame(store), retrain_params(runs, base), runs_path, models_root, experiment)
+    return run.select("run_id", "experiment", "status", "start_time", "params", "metrics", "model_path")
+
+
+def retrain_on_history_and_live(
+    store: DataFrame, runs_path: str, models_root: str, params: ForecasterParams = ForecasterParams()
+) -> DataFrame:
+    """Retrain on a store that holds backfilled history and streamed readings,
+    log the run, and report per horizon how many rows came from each, the sizes
+    of the split, and the new model's test error next to the current value's."""
     split = split_frame(store)
-    model = fit_on_split(split, params)
-    metrics = {}
-    for row in model_metrics(split, model).collect():
-        h = row["horizon"]
-        for kind in ("mae", "mse", "r2"):
-            value = row[kind]
-            metrics[f"{kind}_t_{h}"] = float("nan") if value is None else float(value)
-    run_id = registry.new_run_id()
-    registry.save_model(model, run_id, models_root)
-    end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    run = registry.run_row(
-        store.sparkSession,
-        run_id,
-        experiment,
-        "FINISHED",
-        start,
-        end,
-        {"model_type": MODEL_TYPE, **params.as_params()},
-        metrics,
-        registry.model_uri(run_id),
+    _, metrics = fit_and_log(split, params, runs_path, models_root)
+    model = split.sparkSession.createDataFrame(
+        [(h, metrics[f"mae_t_{h}"]) for h in HORIZONS], "horizon int, model_mae double"
     )
-    registry.append_run(run, runs_path)
-    return run.select("run_id", "experiment", "status", "start_time", "params", "metrics", "model_path")
+    sizes = split.agg(
+        F.count_if(~is_live(F.col("id"))).alias("n_history"), F.count_if(is_live(F.col("id"))).alias("n_live"),
+        F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test"),
+    )
+    base = persistence_metrics(split).select("horizon", F.col("mae").alias("persistence_mae"))
+    # one row of sizes
+    return base.join(model, "horizon").join(F.broadcast(sizes)).select(
+        "horizon", "n_history", "n_live", "n_train", "n_test", "persistence_mae",
+        F.when(~F.isnan("model_mae"), F.col("model_mae")).alias("model_mae"),
+    )
+
+
+def fold_edges(n: int, folds: int) -> list[tuple[int, int]]:
+    """Last training rank and last test rank of each fold."""
+    return [(k * n // (folds + 1), (k + 1) * n // (folds + 1)) for k in range(1, folds + 1)]
+
+
+def rolling_backtest(store: DataFrame, folds: int = 4, params: ForecasterParams = ForecasterParams()) -> DataFrame:
+    """Test the forecaster over ``folds`` successive periods, each time fitted
+    on all earlier readings only; one row per fold and horizon.
+
+    All folds are ranges of rank in one stored table.  Their forecasters are
+    fitted at the same time, since each fit leaves most of a cluster idle.
+    """
+    ranked = split_frame(store).drop("split")
+    edges = fold_edges(ranked.count(), folds)
+
+    def one(fold: int) -> DataFrame:
+        trained, tested = edges[fold]
+        test = ranked.filter((F.col("rank") > trained) & (F.col("rank") <= tested))
+        forecasts = [F.lit(None).cast("double")] * len(HORIZONS)
+        if trained:
+            model = forecaster.fit(ranked.filter(F.col("rank") <= trained), params)
+            test = forecaster.score(model, test, ["date", "pm25", *TARGETS])
+            forecasts = [F.get("forecast", k) for k in range(len(HORIZONS))]
+        errors = F.inline(F.array(*(
+            F.struct(F.lit(h).alias("horizon"), F.abs(F.col(target) - F.col("pm25")).alias("persistence"), F.abs(F.col(target) - forecast).alias("model"))
+            for h, target, forecast in zip(HORIZONS, TARGETS, forecasts)
+        )))
+        found = test.select("date", errors).groupBy("horizon").agg(
+            F.count(F.lit(1)).alias("n_test"), F.min("date").alias("test_from"), F.max("date").alias("test_to"),
+            F.avg("persistence").alias("persistence_mae"), F.avg("model").alias("model_mae"),
+        )
+        horizons = store.sparkSession.createDataFrame([(fold + 1, h, trained) for h in HORIZONS], "fold int, horizon int, n_train long")
+        return horizons.join(found, "horizon", "left").select(
+            "fold", "horizon", "n_train", F.coalesce("n_test", F.lit(0).cast("long")).alias("n_test"),
+            "test_from", "test_to", "persistence_mae", "model_mae",
+        )
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        return reduce(DataFrame.unionByName, pool.map(one, range(folds)))
