@@ -1,10 +1,11 @@
 """Licence scan: a text is a known licence if both are the same once case,
 punctuation, line ends, copyright statements, names of holders and spelling
-variants are levelled out.  A licence may have a heading of any words.
+variants are levelled out.  What stands before a licence's opening words is its
+heading and doesn't count.  Documents and licences meet in a join on the digest
+of what is left.
 
-Notices that grant a licence by name are found wherever their words stand in a
-row.  The known texts are few and go to every task, whole ones as digests, so
-each document is read and levelled once.
+Notices that grant a licence by name are a finding of their own, wherever their
+words stand in a row.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import json
 from importlib.resources import files
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.llm.text import full
@@ -57,9 +58,8 @@ MIT, ISC = TEXTS["MIT"], TEXTS["ISC"]
 #: The line after which many copies of a licence end.
 _END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
-#: Characters of the heading that may stand before a licence: titles, and
-#: copyright lines in other forms than the usual.
-HEADING = 300
+#: Words by which the start of a licence is told from its heading.
+OPENING_WORDS = 6
 
 #: A levelled line that states a copyright: the word or sign, then (c), a year
 #: or a placeholder of it.  Licences also have lines that only start with the word.
@@ -68,19 +68,16 @@ _STATEMENT = r"(?m)^ (?:portions )?(?:copyright (?:c|\d{4}|year|yyyy)|c (?:\d{4}
 #: Places where copies of a licence differ: names of holders, marks of lists,
 #: addresses and older wordings, as (pattern, form used).
 _FREE_WORDS = (
-    (r" provided by .{1,200}? as is ", " provided as is "),
-    (r" provided as is and .{1,200}? disclaims? all ", " provided as is and disclaims all "),
-    (r" in no event shall .{1,200}? be liable ", " in no event shall be liable "),
-    (r" neither the names? of .{1,200}? nor ", " neither the name nor "),
+    (r" provided by .+? as is ", " provided as is "),
+    (r" provided as is and .+? disclaims? all ", " provided as is and disclaims all "),
+    (r" in no event shall .+? be liable ", " in no event shall be liable "),
+    (r" neither the names? of .+? nor ", " neither the name nor "),
     (r" (?:\d|[a-c]|i{1,3}) (redistributions? (?:of|in)|neither the name) ", " $1 "),
     (r" modify and or distribute ", " modify and distribute "),
     (r" including the next paragraph ", " "),
     (r" if not (?:write to the free software foundation inc .{1,80}? usa|see http www gnu org licenses) ", " if not see "),
 )
 
-_ENDING = 20  # characters by which most texts are told from licences
-
-
 def _notices() -> list[tuple[str, str]]:
     names = json.loads((files("aerocast.llm") / "license_names.json").read_text("utf-8"))
     granted = [(license, f"{grant} {name}") for license, known in names.items() for name in known for grant in GRANTS]
@@ -140,45 +137,69 @@ def _constant(rows: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps([row.asDict() for row in rows])), f"array<struct<{kind}>>")
 
 
+#: Words that take back the grant they stand before.
+_DENIAL = r" (?:not|never) (?!only )(?:\S+ ){0,3}?(?:under|subject to) "
+
+
+def _body_digest(words: Column, start: Column) -> Column:
+    """Digest of the levelled words from a place on."""
+    return F.sha2(_without_free_words(F.substr(words, start)), 256)
+
+
+def license_digests(licenses: DataFrame) -> DataFrame:
+    """``opening``, ``digest`` and ``license`` of each whole text."""
+    words = _level(licenses.where("not notice")).where("words != ' '")
+    # a line that often goes with the copyright statement
+    body = words.withColumn("words", F.regexp_replace("words", "^ all rights reserved ", " "))
+    return body.select(
+        F.regexp_extract("words", rf"^ (?:\S+ ){{1,{OPENING_WORDS}}}", 0).alias("opening"),
+        _body_digest(F.col("words"), F.lit(1)).alias("digest"), "license",
+    )
+
+
+def _named(licenses: DataFrame) -> Column:
+    """Sorted names of the licences that notices in ``all_words`` grant."""
+    # few texts speak of licences, so the others skip the notices that do
+    speaks = F.contains("all_words", F.lit(" licens"))
+    known = _level(licenses.where("notice")).where("all_words != ' '")
+    short = known.select("license", F.col("all_words").alias("words"), speaks.alias("speaks")).distinct().collect()
+    kinds = "license string, words string, speaks boolean"
+    silent = [row for row in short if not row.speaks]
+    # of these, the last words are few and seldom met
+    last_words = F.from_json(F.lit(json.dumps(sorted({f" {row.words.split()[-1]} " for row in silent}))), "array<string>")
+    likely = F.when(speaks, _constant(short, kinds)).when(
+        F.exists(last_words, lambda word: F.contains("all_words", word)), _constant(silent, kinds)
+    )
+
+    found = F.transform(F.filter(likely, lambda notice: F.contains("all_words", notice["words"])), lambda notice: notice["license"])
+    return F.coalesce(F.sort_array(F.array_distinct(found)), F.array().cast("array<string>"))
+
+
 def scan(docs: DataFrame, licenses: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Licences found in each document.
+    """Licences found in each document, every row judged by its own text.
 
     Returns ``doc_id``, ``text_digest`` (SHA-256 of the levelled text, null if
     nothing is left of it), ``licenses`` (sorted names of those whose text the
     whole document is, but for a heading) and ``notices`` (of those that a
-    notice in it names).  Rows that share an id are one document whose notices
-    are joined.
+    notice in it grants, and none that it says not to be "released under").
+    Null and blank texts have neither.  The notices, and the opening words of
+    the licences, go to every task: a few words for each known licence.
     """
-    known = _level(licenses).where("words != ' '")
-    body = _without_free_words(F.col("words"))
-    whole = known.select(
-        "license", F.right("words", F.lit(_ENDING)).alias("ending"), F.length(body).alias("size"), F.sha2(body, 256).alias("digest"),
-        F.when(F.col("notice"), 0).otherwise(HEADING).alias("heading"),
-    ).distinct().collect()
-    # few texts speak of licences, so the others skip the notices that do
-    speaks = F.contains("all_words", F.lit(" licens"))
-    short = known.where("notice").select("license", F.col("all_words").alias("words"), speaks.alias("speaks")).distinct().collect()
-    wholes = _constant(whole, "license string, ending string, size int, digest string, heading int")
-    notices = _constant(short, "license string, words string, speaks boolean")
-    silent = _constant([row for row in short if not row.speaks], "license string, words string, speaks boolean")
-    # of the other notices, the last words are few and seldom met
-    last_words = F.from_json(F.lit(json.dumps(sorted({f" {row.words.split()[-1]} " for row in short if not row.speaks}))), "array<string>")
-    endings = F.from_json(F.lit(json.dumps(sorted({row.ending for row in whole}))), "array<string>")
-
-    level = _level(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
+    known = license_digests(licenses)
+    openings = sorted(row.opening for row in known.select("opening").distinct().collect())
+    names = known.groupBy("digest").agg(F.sort_array(F.collect_set("license")).alias("licenses"))
+
+    level = _level(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))).withColumn(
+        "all_words", F.when(F.contains("all_words", F.lit(" licens")), F.regexp_replace("all_words", _DENIAL, " ")).otherwise(F.col("all_words"))
+    )
+    places = F.transform(F.from_json(F.lit(json.dumps(openings)), "array<string>"), lambda opening: F.position(opening, F.col("words")))
     found = level.select(
-        "doc_id", F.when(F.col("words") != " ", F.sha2(F.trim("words"), 256)).alias("text_digest"),
-        F.when(F.exists(endings, lambda ending: F.endswith("words", ending)), body).alias("body"),
-        F.filter(
-            F.when(speaks, notices).when(F.exists(last_words, lambda word: F.contains("all_words", word)), silent),
-            lambda known: F.contains("all_words", known["words"]),
-        ).alias("named"),
-    ).withColumn("length", F.length("body"))
-    same = F.filter(wholes, lambda known: F.col("length").between(known["size"], known["size"] + known["heading"])
-                    & (F.sha2(F.right("body", known["size"]), 256) == known["digest"]))
-    names = lambda rows: F.sort_array(F.array_distinct(F.transform(rows, lambda row: row["license"])))
-    none = F.array().cast("array<string>")
-    rows = found.select("doc_id", "text_digest", F.when(F.col("length") > 0, names(same)).otherwise(none).alias("licenses"),
-                        names(F.col("named")).alias("named"))
-    joined = F.flatten(F.collect_set("named").over(Window.partitionBy("doc_id")))
-    return rows.select("doc_id", "text_digest", "licenses", F.sort_array(F.array_distinct(joined)).alias("notices"))
+        "doc_id", "words", F.when(F.col("words") != " ", F.sha2(F.trim("words"), 256)).alias("text_digest"),
+        F.array_min(F.filter(places, lambda place: place > 0)).alias("start"), _named(licenses).alias("notices"),
+    )
+    # texts without an opening match nothing; their own digests spread them over the tasks
+    digest = F.when(F.col("start").isNotNull(), _body_digest(F.col("words"), F.col("start"))).otherwise(F.col("text_digest"))
+    keyed = found.select("doc_id", "text_digest", "notices", F.coalesce(digest, F.col("doc_id").cast("string")).alias("digest"))
+    return keyed.join(names, "digest", "left").select(
+        "doc_id", "text_digest", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"), "notices"
+    )

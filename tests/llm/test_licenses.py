@@ -18,11 +18,29 @@ def test_altered_texts_are_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {row.doc_id: (row.licenses, row.notices) for row in licenses.scan(docs, known).collect()}
     assert found == {
-        0: (["MIT"], []), 1: ([], []), 2: (["Apache-2.0"], ["Apache-2.0"]), 3: ([], []), 4: ([], []), 5: ([], []),
+        0: (["MIT"], []), 1: ([], []), 2: ([], ["Apache-2.0"]), 3: ([], []), 4: ([], []), 5: ([], []),
         6: ([], ["CC-BY-NC-4.0", "MIT"]),
     }
 
 
+def test_each_row_is_judged_alone(spark):
+    """Made-up rows without an id or with a shared one, long headings and
+    holders, and a licence that is denied."""
+    holder = "The Made-Up Company of Many Names " * 12
+    bsd = licenses.TEXTS["BSD-3-Clause"]
+    assert "COPYRIGHT HOLDERS" in bsd or "COPYRIGHT OWNER" in bsd or "REGENTS" in bsd
+    long_holder = bsd.replace("COPYRIGHT HOLDERS AND CONTRIBUTORS", holder.upper()).replace("REGENTS", holder.upper())
+    rows = [
+        (None, "Released under the MIT License.", [], ["MIT"]), (None, "Nothing to see.", [], []),
+        (1, "Licensed under CC BY-NC 4.0", [], ["CC-BY-NC-4.0"]), (1, "Just words.", [], []), (1, licenses.MIT, ["MIT"], []),
+        (2, "This is not released under the MIT License", [], []),
+        (3, "A title of some length.\n" * 100 + "\n" + licenses.MIT, ["MIT"], []), (4, long_holder, ["BSD-3-Clause"], []),
+    ]
+    docs = spark.createDataFrame([row[:2] for row in rows], "doc_id long, text string").repartition(3)
+    found = licenses.scan(docs, licenses.known_licenses(spark)).collect()
+    assert sorted((repr(row.doc_id), row.licenses, row.notices) for row in found) == sorted((repr(i), a, b) for i, _, a, b in rows)
+
+
 def test_wrapping_and_headings_do_not_matter(spark):
     headings = ["", "The MIT License (MIT)\n\n", "The ISC License\n\n", "# License\n\n"]
     years = ["Copyright (c) 2020 A. Person\n\n", "© 2019 A. Person\nAll rights reserved.\n\n", "Copyright The Authors\n"]  # made up
