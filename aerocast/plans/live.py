@@ -10,7 +10,7 @@ from aerocast.operators import messages as M
 from aerocast.operators import quality as Q
 from aerocast.operators.ordering import global_rank
 from aerocast.schemas import READING_COLUMNS, TOPIC_KEY
-from aerocast.session import read_table
+from aerocast.session import cut_lineage, read_table
 
 # Offsets are numbered within blocks of this size when ranking the topic.
 OFFSET_BLOCK = 1 << 20
@@ -29,6 +29,13 @@ def validated(spark: SparkSession, tables: str, keep: list[str] | None = None) -
     return M.validate(M.parse_messages(decoded(spark, tables), keep=keep or TOPIC_KEY))
 
 
+def parsed_once(rows: DataFrame) -> DataFrame:
+    """Rows derived from a parse, written to the checkpoint folder for this call:
+    reports that need them in several places read them there instead of parsing
+    each message again."""
+    return cut_lineage(rows)
+
+
 def topic_read(spark: SparkSession, tables: str) -> DataFrame:
     """Every message of the topic from its earliest offsets, once, as text."""
     return decoded(spark, tables)
@@ -60,7 +67,7 @@ def with_surrogate_ids(raw: DataFrame, start: int = 0) -> DataFrame:
 
 def surrogate_ids(spark: SparkSession, tables: str, start: int = 0) -> DataFrame:
     """Ids for the raw rows above the table's current maximum ``start``."""
-    raw = M.raw_rows(validated(spark, tables))
+    raw = parsed_once(M.raw_rows(validated(spark, tables)).select(*TOPIC_KEY))
     return with_surrogate_ids(raw, start).select(*TOPIC_KEY, "id")
 
 
@@ -81,7 +88,7 @@ def _features_with_arrival(spark: SparkSession, tables: str) -> DataFrame:
 
 def reading_gaps(spark: SparkSession, tables: str, step_seconds: int = 300) -> DataFrame:
     """Gaps in each station's live five-minute series."""
-    return Q.reading_gaps(M.feature_rows(validated(spark, tables)), step_seconds)
+    return Q.reading_gaps(parsed_once(M.feature_rows(validated(spark, tables)).select("location_id", "date").distinct()), step_seconds)
 
 
 def duplicate_readings(spark: SparkSession, tables: str) -> DataFrame:
@@ -91,13 +98,14 @@ def duplicate_readings(spark: SparkSession, tables: str) -> DataFrame:
 
 def late_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Live readings that arrived after a newer reading of their station."""
-    return Q.late_messages(_features_with_arrival(spark, tables))
+    arrived = _features_with_arrival(spark, tables).select(*TOPIC_KEY, "location_id", "date", "broker_time")
+    return Q.late_messages(parsed_once(arrived))
 
 
 def station_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per-station counts of malformed, rejected, repeated and late messages."""
     keep = [*TOPIC_KEY, "broker_time"]
-    v = validated(spark, tables, keep=keep)
+    v = parsed_once(validated(spark, tables, keep=keep).drop("text", "reasons"))
     feats = M.feature_rows(v, keep=keep)
     return Q.station_quality(v, feats, Q.late_messages(feats))
 
