@@ -10,12 +10,13 @@ import math
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from aerocast.functions.features import all_present
 from aerocast.operators import messages as M
 from aerocast.operators import store as S
 from aerocast.plans import feed, live
 from aerocast.plans import streams as ST
 from aerocast.plans import training as PT
-from aerocast.schemas import READING_COLUMNS
+from aerocast.schemas import FEATURES, READING_COLUMNS
 from aerocast.session import work_dir
 from aerocast.streaming.live import ModelSource
 from tests.conftest import tables
@@ -68,6 +69,8 @@ def test_stream_scores_equal_batch_scores(spark):
         part.coalesce(1).write.mode("append").parquet(topic)
     job = ST.run_live(spark, topic, root, ModelSource(None, None, pinned=model), write_raw=False, write_dead_letters=False)
     streamed = ST.table(spark, job.tables.predictions).drop("predicted_at")
-    batch = job.prediction_rows(M.feature_rows(M.validate(M.parse_messages(M.decode_messages(landed)))), model, job.clock()).drop("predicted_at", "created_at")
+    rows = M.feature_rows(M.validate(M.parse_messages(M.decode_messages(landed)))).filter(all_present(FEATURES))
+    _, scored = job.models.forecasts(rows, ["kafka_partition", "kafka_offset", "location_id", "date"])
+    batch = job.prediction_rows(scored, job.clock()).drop("predicted_at", "created_at")
     assert streamed.count() == batch.count() > 0
     assert streamed.select(*batch.columns).exceptAll(batch).count() == 0
