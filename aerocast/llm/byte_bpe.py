@@ -91,19 +91,19 @@ class ByteBpe:
         if piece in self.ranks:
             return [self.ranks[piece]]
         chosen: list[int] = []
-        at = 0
+        at, tokens, known, find, longest = 0, self.tokens, self.known_fits.get, self.find.iter_long, self.longest
         while at < len(piece):
-            end, token = next(self.find.iter_long(piece[at:at + self.longest]), (0, None))
-            if token is None or end + 1 != len(self.tokens[token]):
+            end, token = next(find(piece[at:at + longest]), (0, None))
+            if token is None or end + 1 != len(tokens[token]):
                 raise ValueError("the vocabulary lacks a byte of the text")
             # only one sequence of fitting tokens leads to a place, so none is tried twice
-            while token is None or chosen and not self.fits(chosen[-1], token):
+            while token is None or chosen and not (known(chosen[-1] << 32 | token) or self.fits(chosen[-1], token)):
                 if token is None:
                     token = chosen.pop()
-                    at -= len(self.tokens[token])
+                    at -= len(tokens[token])
                 token = self.shorter(token)
             chosen.append(token)
-            at += len(self.tokens[token])
+            at += len(tokens[token])
         return chosen
 
     def _encode_part(self, part: str) -> bytes:

@@ -68,7 +68,7 @@ class Remembered:
     #: Longer pieces seldom come again.
     LONGEST = 100
 
-    def __init__(self, size: int = 64 << 20):
+    def __init__(self, size: int = 128 << 20):
         self.half = size // 2
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
