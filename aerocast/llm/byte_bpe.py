@@ -139,9 +139,12 @@ def _added(docs: DataFrame, source: str, name: str, kind: str, convert) -> DataF
 
 
 def encode(docs: DataFrame, text: str = "text", ranks: str | None = None,
-           pattern: str = SPLIT_PATTERN, ids: str = "ids") -> DataFrame:
+           pattern: str = SPLIT_PATTERN, ids: str = "ids", remember: int = 32 << 20) -> DataFrame:
     """``docs`` with the token ids of each text; null and empty texts have none.
 
+    Each Python worker keeps about ``remember`` bytes of encoded pieces, several
+    times that with Python's own cost: more saves time, less saves memory.
+
     ``ranks`` is the path of a rank file that the driver can open; its few
     hundred kilobytes go to the tasks.
     """
@@ -150,6 +153,7 @@ def encode(docs: DataFrame, text: str = "text", ranks: str | None = None,
 
     def convert(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _loaded(table.value, pattern)
+        bpe.remembered.half = remember // 2
         for batch in texts:
             for part in small_parts(batch):
                 yield _lists([bpe.encode(text.as_py()) for text in part])

@@ -44,7 +44,7 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's byte-level BPE ids, and the digest
     of the bytes decoded from them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs).drop("text"))
+    decoded = byte_bpe.decode(byte_bpe.encode(docs, remember=128 << 20).drop("text"))
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
