@@ -15,6 +15,8 @@ small per-bucket table:
   inside the bucket.
 * ``prior_max`` gives the largest earlier value: bucket maxima, a running
   maximum over the bucket table, then a running maximum inside the bucket.
+* ``running_sums`` adds up columns in value order, in ranges that Spark
+  samples from the data, since plain values have no natural bucket.
 
 The bucket must not decrease along the order within a key (a time bucket
 of the leading order column does that).
@@ -27,6 +29,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerocast.session import cut_lineage
+
 _B = "_bucket"
 
 
@@ -157,3 +161,19 @@ def prior_max(
     return joined.withColumn(
         name, F.greatest(F.col("_prev"), F.max(value_col).over(inner))
     ).drop(_B, "_prev")
+
+
+def running_sums(df: DataFrame, partition_cols: list[str], order_col: str, value_cols: list[str]) -> DataFrame:
+    """Add ``<value>_so_far`` for each of ``value_cols``: its sum over the rows
+    up to and including this one in ``order_col`` order within
+    ``partition_cols``.  ``order_col`` must be unique within a partition."""
+    # written once, since sampling the ranges again could move their borders
+    ranged = cut_lineage(df.repartitionByRange(*partition_cols, order_col).withColumn(_B, F.spark_partition_id()))
+    sums = ranged.groupBy(*partition_cols, _B).agg(*(F.sum(c).alias(c) for c in value_cols))
+    before = Window.partitionBy(*partition_cols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = sums.select(*partition_cols, _B, *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}_before") for c in value_cols))
+    inside = Window.partitionBy(*partition_cols, _B).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    joined = _join_bucket_table(ranged, earlier, [*partition_cols, _B])
+    return joined.withColumns(
+        {f"{c}_so_far": F.col(f"_{c}_before") + F.sum(c).over(inside) for c in value_cols}
+    ).drop(_B, *(f"_{c}_before" for c in value_cols))

@@ -10,6 +10,8 @@ from aerocast.operators import predictions as P
 from aerocast.operators import requests as RQ
 from aerocast.operators import store as S
 from aerocast.operators import training as TR
+from aerocast.operators.skew import feature_skew
+from aerocast.plans import live
 from aerocast.plans import training as PT
 from aerocast.session import read_table, work_dir
 from aerocast.sources.versions import VersionedTable
@@ -115,6 +117,13 @@ def persistence_metrics(spark: SparkSession, tables: str) -> DataFrame:
     return PT.persistence_metrics(TR.ordered_split(TR.training_frame(feature_store(spark, tables))))
 
 
+def training_serving_skew(spark: SparkSession, tables: str) -> DataFrame:
+    """Difference between the forecaster's training rows and the live readings
+    it scores, per feature."""
+    split = TR.ordered_split(TR.training_frame(feature_store(spark, tables)))
+    return feature_skew(split.filter("split = 'train'"), live.feature_rows(spark, tables))
+
+
 def prediction_rows(spark: SparkSession, tables: str, clock: dt.datetime = P.DEFAULT_CLOCK) -> DataFrame:
     """Prediction-table rows shaped from training rows, with their own
     targets standing in for the forecast."""
