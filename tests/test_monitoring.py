@@ -7,14 +7,17 @@ import datetime as dt
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from aerocast.operators import predictions as P
+from aerocast.operators.anomalies import window_statistics
 from aerocast.operators.margins import held_shares
 from aerocast.operators.skew import feature_skew
 from aerocast.operators.store_ids import live_store_id
 from aerocast.plans import live, predictions, store
+from aerocast.plans.streams import run_alerts
 from aerocast.plans.recovery import recover_missed_writes
 from aerocast.schemas import FEATURES, FORECAST_COLUMNS, TOPIC_KEY
 from aerocast.session import read_table, work_dir
@@ -106,3 +109,46 @@ def test_recovery_fills_any_gaps_once(spark):
     assert features.read(spark).filter(F.col("id") != live_store_id()).isEmpty()
     assert recover_missed_writes(topic, raw, features).isEmpty()
     assert raw.read(spark).select(*TOPIC_KEY).distinct().count() == whole_raw.count()
+
+
+def test_alerts_do_not_depend_on_arrival(spark):
+    latest = {}
+    for row in sorted(live.feature_rows(spark, tables("sf0.001")).collect(), key=lambda r: (r.kafka_partition, r.kafka_offset)):
+        if not missing(row.pm25):
+            latest[row.location_id, row.date] = row.pm25
+    series = defaultdict(list)
+    for (station, date), value in latest.items():
+        series[station].append((date, value))
+    want = {}
+    for station, rows in series.items():
+        for date, value in rows:
+            window = [v for d, v in rows if dt.timedelta(0) < date - d <= DAY]
+            if len(window) >= 12:
+                mean, sd = np.mean(window), (np.std(window) if len(set(window)) > 1 else 0.0)
+                if abs(value - mean) > 2 * sd and len({value, *window}) > 1:
+                    want[station, date] = (value, len(window), mean, sd)
+    assert want
+
+    root = work_dir(spark, "alerts-test")
+    topic = read_table(spark, tables("sf0.001"), "reading_messages").repartition(8, "kafka_offset")  # late and early ones mixed
+    halves = [topic.filter(f"kafka_offset % 2 = {k}").coalesce(1) for k in (1, 0)]
+    sizes = []
+    for half in halves:
+        half.write.mode("append").parquet(f"{root}/topic")
+        found = {(r.location_id, r.date): r for r in run_alerts(spark, f"{root}/topic", root, factor=2.0).collect()}
+        sizes.append(len(found))
+    assert set(found) == set(want) and min(sizes) > 0
+    for key, (value, n, mean, sd) in want.items():
+        row = found[key]
+        assert (row.pm25, row.readings) == (value, n)
+        assert math.isclose(row.mean, mean) and math.isclose(row.sd, sd, abs_tol=1e-9)
+
+
+def test_window_statistics():
+    hour = 3_600_000_000
+    times = np.arange(6) * hour
+    values = np.array([0.1, 0.1, 0.1, 7.0, np.inf, 2.0])
+    count, mean, sd = window_statistics(np.array([0, 3, 4, 5, 28, 29, 40]) * hour, times, values)
+    assert count.tolist() == [0, 3, 4, 5, 2, 1, 0]
+    assert (mean[1], sd[1], mean[5], sd[5]) == (0.1, 0.0, 2.0, 0.0)
+    assert math.isclose(sd[2], np.std(values[:4])) and np.isnan(mean[[0, 3, 4, 6]]).all()
