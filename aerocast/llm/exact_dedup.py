@@ -14,20 +14,26 @@ from pyspark.sql import functions as F
 
 from aerocast.llm.text import full
 
-#: Positions of the filter, 16 MB of bitmaps at most.  Sixteen positions a row
-#: let about 6 % of the single rows move; far fewer only let more rows move.
-FILTER_BITS = 1 << 27
+#: Positions of the filter for each row: about 6 % of the single rows move.
+BITS_PER_ROW = 16
+#: Most positions of a filter, since every executor holds its bitmaps: 256 MB.
+#: Beyond 130 million rows more of the single rows move, and nothing else changes.
+MOST_BITS = 1 << 31
 
 #: Parts that the rows of a group of equal texts are dealt into.
 GROUP_PARTS = 1024
 
 
+def filter_size(rows: int) -> int:
+    """Positions of the filter for a number of rows: the next power of two."""
+    return min(1 << (BITS_PER_ROW * max(rows, 1) - 1).bit_length(), MOST_BITS)
+
+
 def _position(text: Column, filter_bits: int) -> Column:
     return F.pmod(F.xxhash64(text), F.lit(filter_bits))
 
 
-def repeated_positions(texts: DataFrame, text: str = "text",
-                       filter_bits: int = FILTER_BITS) -> DataFrame:
+def repeated_positions(texts: DataFrame, text: str, filter_bits: int) -> DataFrame:
     """Bitmaps (``bucket``, ``bits``) of the filter positions that two or more
     rows hit.  Only eight-byte positions move, added up before the shuffle."""
     hits = texts.select(_position(full(text), filter_bits).alias("position"))
@@ -38,8 +44,9 @@ def repeated_positions(texts: DataFrame, text: str = "text",
     )
 
 
-def _with_repeat_flag(docs: DataFrame, text: str, filter_bits: int) -> DataFrame:
+def _with_repeat_flag(docs: DataFrame, text: str, filter_bits: int | None) -> DataFrame:
     """Rows as (``row``, ``digest``, ``maybe_repeated``)."""
+    filter_bits = filter_bits or filter_size(docs.count())
     bitmaps = repeated_positions(docs, text, filter_bits)
     rows = docs.select(
         F.struct("*").alias("row"),
@@ -56,13 +63,14 @@ def _with_repeat_flag(docs: DataFrame, text: str, filter_bits: int) -> DataFrame
 
 
 def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                filter_bits: int = FILTER_BITS) -> DataFrame:
+                filter_bits: int | None = None) -> DataFrame:
     """One row per document with the group of equal texts it belongs to.
 
     Returns ``doc_id``, ``keep_id`` (largest id of the group), ``group_size``,
     ``kept`` and ``text_sha256``.  A null text equals the empty text.  A null
     id is smaller than any other; rows that share the largest id, or a group
-    without any id, are all marked kept.
+    without any id, are all marked kept.  ``filter_bits`` follows from the
+    number of rows if not given; it never changes the result.
     """
     narrow = _with_repeat_flag(
         docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", filter_bits
@@ -87,7 +95,7 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                filter_bits: int = FILTER_BITS) -> DataFrame:
+                filter_bits: int | None = None) -> DataFrame:
     """The documents without exact copies: of equal texts the row with the
     largest id stays, and exactly one row if several share that id."""
     flagged = _with_repeat_flag(docs, text, filter_bits)

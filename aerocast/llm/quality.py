@@ -1,11 +1,12 @@
 """Quality rules by distribution divergence.
 
 Clean prose of a language has a typical mix of character classes and of its
-commonest words.  Reference histograms of both are added up over the corpus by
-language; a document is kept if its own histograms lie near those of some
-language by Jensen-Shannon distance.  Short documents have ragged histograms,
-so each comparison needs a minimum length, below which it isn't held against
-the document.
+commonest words.  Reference histograms of both are added up by language, over
+those documents that look like prose by plain rules; a document is kept if its
+own histograms lie near those of the other documents of its language by
+Jensen-Shannon distance.  Short documents have ragged histograms, so each
+comparison needs a minimum length, below which it isn't held against the
+document.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ MIN_WORDS = 100
 MAX_CHAR_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.25
 WINDOW_WORDS = 5
+#: A language with fewer examples is compared with all languages together.
+REFERENCE_CHARS = 10 * MIN_CHARS
+REFERENCE_WORDS = 10 * MIN_WORDS
 
 
 def character_histogram(text: Column) -> Column:
@@ -107,17 +111,47 @@ def measures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang:
     return with_repeated_words(found).drop("words")
 
 
-def _sum_arrays(histogram: str, size: int) -> Column:
-    return F.array(*(F.sum(F.get(histogram, F.lit(k))) for k in range(size))).alias(histogram)
+def fails_base_rules() -> Column:
+    """Whether a measured document is too short or too repetitive."""
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+
+
+def is_example() -> Column:
+    """Whether a measured document may stand for its language: it passes the
+    base rules, and few of its characters are symbols."""
+    return ~fails_base_rules() & (10 * F.col("n_symbols") <= F.col("word_chars"))
+
+
+def _sum_arrays(histogram: str, size: int, example: Column) -> Column:
+    return F.array(*(F.sum(F.when(example, F.get(histogram, F.lit(k))).otherwise(0.0)) for k in range(size)))
 
 
 def references(measured: DataFrame) -> DataFrame:
-    """Histograms added up by language (``lang``, ``classes``, ``common``), and
-    over all documents for those without one."""
+    """The examples' histograms added up for each ``lang`` of the documents
+    (``lang_classes``, ``lang_common``) and over all of them (``all_classes``,
+    ``all_common``).  Documents without a language have no sums of their own."""
     sizes = {"classes": len(CLASSES) + 1, "common": len(set(COMMON_WORDS)) + 1}
-    sums = measured.groupBy("lang").agg(*(_sum_arrays(*item) for item in sizes.items()))
-    total = sums.agg(*(_sum_arrays(*item) for item in sizes.items())).select(F.lit(None).cast("string").alias("lang"), *sizes)
-    return sums.where("lang is not null").union(total)
+    sums = measured.groupBy("lang").agg(*(_sum_arrays(*item, is_example()).alias(f"lang_{item[0]}") for item in sizes.items()))
+    own = [F.when(F.col("lang").isNotNull(), F.col(f"lang_{name}")).alias(f"lang_{name}") for name in sizes]
+    # one row a language
+    together = sums.agg(
+        F.collect_list(F.struct("lang", *own)).alias("languages"),
+        *(_sum_arrays(f"lang_{name}", size, F.lit(True)).alias(f"all_{name}") for name, size in sizes.items()),
+    )
+    return together.select(F.inline("languages"), "all_classes", "all_common")
+
+
+def _usual(histogram: str, least: int) -> Column:
+    """Shares of the reference for a document, which is left out of it: that of
+    its language if this holds ``least`` characters or words, else of all."""
+    def others(sums: str) -> Column:
+        return F.zip_with(sums, histogram, lambda n, own: n - F.when(is_example(), own).otherwise(0.0))
+
+    def size(sums: Column) -> Column:
+        return F.aggregate(sums, F.lit(0.0), lambda total, n: total + n)
+
+    near, wide = others(f"lang_{histogram}"), others(f"all_{histogram}")
+    return F.when(size(near) >= least, shares(near, size(near))).otherwise(shares(wide, size(wide)))
 
 
 def shares(histogram: Column, total: Column) -> Column:
@@ -136,24 +170,25 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
           max_char_distance: float = MAX_CHAR_DISTANCE, max_word_distance: float = MAX_WORD_DISTANCE) -> DataFrame:
     """The measures of each document and the verdict on it.
 
-    Adds ``char_distance`` and ``word_distance`` to the references of the
-    document's language (null below ``MIN_CHARS`` characters or ``MIN_WORDS``
-    words) and ``typical``, false if either exceeds its limit.  Null texts
-    count as empty, and texts too short to compare are typical.
+    Adds ``char_distance`` and ``word_distance`` to the other documents of its
+    language, and ``typical``, false if either exceeds its limit.  A distance is
+    null below ``MIN_CHARS`` characters or ``MIN_WORDS`` words, or if no other
+    document can be an example; such documents are typical.  Null texts count as
+    empty, and every copy of a repeated row is judged as a document of its own.
     """
     measured = cut_lineage(measures(docs, doc_id, text, lang))
-    typical = references(measured).withColumns({
-        "chars": F.aggregate("classes", F.lit(0.0), lambda total, n: total + n),
-        "words": F.aggregate("common", F.lit(0.0), lambda total, n: total + n),
-    }).select(
-        F.col("lang").alias("of"), shares(F.col("classes"), F.col("chars")).alias("usual_classes"),
-        shares(F.col("common"), F.col("words")).alias("usual_common"),
-    )
-    compared = measured.join(typical, F.col("lang").eqNullSafe(F.col("of")), "left")
+    usual = references(measured).withColumnRenamed("lang", "of")
+    compared = measured.join(usual, F.col("lang").eqNullSafe(F.col("of"))).withColumns({
+        "usual_classes": _usual("classes", REFERENCE_CHARS), "usual_common": _usual("common", REFERENCE_WORDS),
+    })
     chars, words = F.col("n_chars"), F.col("n_words")
+    far = {
+        "char_distance": F.when((chars >= MIN_CHARS) & F.col("usual_classes").isNotNull(),
+                                jensen_shannon(shares(F.col("classes"), chars), F.col("usual_classes"))),
+        "word_distance": F.when((words >= MIN_WORDS) & F.col("usual_common").isNotNull(),
+                                jensen_shannon(shares(F.col("common"), words), F.col("usual_common"))),
+    }
     return compared.select(
-        *(c for c in measured.columns if c not in ("lang", "classes", "common")),
-        F.when(chars >= MIN_CHARS, jensen_shannon(shares(F.col("classes"), chars), F.col("usual_classes"))).alias("char_distance"),
-        F.when(words >= MIN_WORDS, jensen_shannon(shares(F.col("common"), words), F.col("usual_common"))).alias("word_distance"),
+        *(c for c in measured.columns if c not in ("lang", "classes", "common")), *(c.alias(name) for name, c in far.items())
     ).withColumn("typical", F.coalesce(F.col("char_distance") <= max_char_distance, F.lit(True))
                  & F.coalesce(F.col("word_distance") <= max_word_distance, F.lit(True)))

@@ -55,5 +55,13 @@ def test_empty_table(no_docs):
 def test_few_rows_move(spark):
     """Only rows with a position hit twice reach the grouping."""
     docs = spark.range(5000).selectExpr("id as doc_id", "concat('text ', id div 10 * if(id < 100, 1, 0) + if(id < 100, 0, id)) as text")
-    flagged = exact_dedup._with_repeat_flag(docs, "text", exact_dedup.FILTER_BITS)
+    flagged = exact_dedup._with_repeat_flag(docs, "text", 1 << 27)
     assert 100 <= flagged.where("maybe_repeated").count() < 110
+
+
+@pytest.mark.parametrize("rows", [1, 300, 40_000])
+def test_filter_grows_with_the_rows(spark, rows):
+    docs = spark.range(rows).selectExpr("id as doc_id", "concat('text ', id) as text")
+    flagged = exact_dedup._with_repeat_flag(docs, "text", None)
+    assert flagged.where("maybe_repeated").count() <= 0.1 * rows
+    assert exact_dedup.filter_size(10**12) == exact_dedup.MOST_BITS
