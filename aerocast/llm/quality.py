@@ -141,17 +141,27 @@ def references(measured: DataFrame) -> DataFrame:
     return together.select(F.inline("languages"), "all_classes", "all_common")
 
 
-def _usual(histogram: str, least: int) -> Column:
-    """Shares of the reference for a document, which is left out of it: that of
-    its language if this holds ``least`` characters or words, else of all."""
-    def others(sums: str) -> Column:
-        return F.zip_with(sums, histogram, lambda n, own: n - F.when(is_example(), own).otherwise(0.0))
-
-    def size(sums: Column) -> Column:
-        return F.aggregate(sums, F.lit(0.0), lambda total, n: total + n)
-
-    near, wide = others(f"lang_{histogram}"), others(f"all_{histogram}")
-    return F.when(size(near) >= least, shares(near, size(near))).otherwise(shares(wide, size(wide)))
+def _total(histogram: str) -> Column:
+    return F.aggregate(histogram, F.lit(0.0), lambda total, n: total + n)
+
+
+def with_usual_shares(compared: DataFrame, least: dict[str, int]) -> DataFrame:
+    """Add ``usual_<histogram>``, the shares of each document's reference, with
+    the document itself left out: that of its language if this holds the
+    ``least`` characters or words, else that of all languages.  The steps are
+    columns of their own, so that each is worked out once a document."""
+    def others(sums: str, histogram: str) -> Column:
+        return F.when(F.col("example"), F.zip_with(sums, histogram, lambda n, own: n - own)).otherwise(F.col(sums))
+
+    found = compared.withColumn("example", is_example())
+    found = found.withColumns({f"near_{name}": others(f"lang_{name}", name) for name in least})
+    found = found.withColumns({f"size_{name}": _total(f"near_{name}") for name in least})
+    found = found.withColumns({
+        f"near_{name}": F.when(F.col(f"size_{name}") >= enough, F.col(f"near_{name}")).otherwise(others(f"all_{name}", name))
+        for name, enough in least.items()
+    })
+    found = found.withColumns({f"size_{name}": _total(f"near_{name}") for name in least})
+    return found.withColumns({f"usual_{name}": shares(F.col(f"near_{name}"), F.col(f"size_{name}")) for name in least})
 
 
 def shares(histogram: Column, total: Column) -> Column:
@@ -178,9 +188,9 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
     """
     measured = cut_lineage(measures(docs, doc_id, text, lang))
     usual = references(measured).withColumnRenamed("lang", "of")
-    compared = measured.join(usual, F.col("lang").eqNullSafe(F.col("of"))).withColumns({
-        "usual_classes": _usual("classes", REFERENCE_CHARS), "usual_common": _usual("common", REFERENCE_WORDS),
-    })
+    compared = with_usual_shares(
+        measured.join(usual, F.col("lang").eqNullSafe(F.col("of"))), {"classes": REFERENCE_CHARS, "common": REFERENCE_WORDS}
+    )
     chars, words = F.col("n_chars"), F.col("n_words")
     far = {
         "char_distance": F.when((chars >= MIN_CHARS) & F.col("usual_classes").isNotNull(),
