@@ -19,6 +19,9 @@ from aerocast.schemas import HISTORY_SCHEMA
 # How a null cell is written in the CSV files.
 NULL_TEXT = "\\N"
 
+# Text may hold line breaks, so a file is read by one task: about 40 MB.
+ROWS_PER_FILE = 500_000
+
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -34,9 +37,10 @@ _CSV_OPTIONS = {
 
 
 def write_history_csv(history: DataFrame, path: str) -> None:
+    """Write the export in files of at most ``ROWS_PER_FILE`` lines."""
     texts = {f.name: F.when(F.col(f.name).startswith("\\"), F.concat(F.lit("\\"), f.name)).otherwise(F.col(f.name))
              for f in history.schema.fields if f.dataType.simpleString() == "string"}
-    history.withColumns(texts).write.options(**_CSV_OPTIONS, emptyValue='""').mode("overwrite").csv(path)
+    history.withColumns(texts).write.options(**_CSV_OPTIONS, emptyValue='""', maxRecordsPerFile=ROWS_PER_FILE).mode("overwrite").csv(path)
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -53,6 +53,17 @@ def test_grid_is_exact_bounded_and_reproducible(spark):
     assert all(r["pm10"] is None for r in rows if r["location_id"] == "S2 ")
 
 
+def test_grid_of_one_station_is_written_by_several_tasks_in_bounded_files(spark, monkeypatch):
+    path = work_dir(spark, "grid-files")
+    grid = H.history_grid(_baseline(spark).filter("location_id = 'S1'"), dt.date(2024, 2, 4))
+    assert grid.groupBy(F.spark_partition_id()).count().count() > 1
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 100)
+    files.write_history_csv(H.history_export(grid), path)
+    back = files.read_history_csv(spark, path)
+    sizes = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) == 100 and sum(sizes) == 32 * 288
+
+
 def test_history_dates_and_features(spark):
     rows = [
         ("A", "2023-09-09 00:10:00+00:00"), ("A", "2023-09-09T00:10:00Z"), ("A", "2023-09-09T05:40:00+05:30"),
