@@ -17,6 +17,7 @@ from aerocast.operators import messages as M
 from aerocast.operators.anomalies import ALERT_SCHEMA, FACTOR, alerts, latest_readings
 from aerocast.functions.features import is_missing
 from aerocast.schemas import TOPIC_KEY
+from aerocast.session import size_by_data
 
 
 def _replace_parts(rows: DataFrame, path: str, *parts: str) -> None:
@@ -32,6 +33,7 @@ class AlertJob:
         self.factor = factor
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        size_by_data(batch)
         checked = M.validate(M.parse_messages(M.decode_messages(batch), keep=TOPIC_KEY))
         usable = M.feature_rows(checked).filter(~is_missing(F.col("pm25")))
         rows = usable.select(

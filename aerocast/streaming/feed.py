@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerocast.plans.feed import outgoing_messages
+from aerocast.session import size_by_data
 from aerocast.sources.topic import TopicSink
 from aerocast.streaming.sinks import FileTable
 
@@ -26,6 +27,7 @@ class PollPublishJob:
     topic: TopicSink | FileTable
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        size_by_data(batch)
         batch = batch.persist()
         try:
             if batch.isEmpty():

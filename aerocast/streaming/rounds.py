@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from aerocast.operators.feed import classify_polls, flatten
 from aerocast.operators.messages import encode_reading
 from aerocast.operators.ordering import global_rank
+from aerocast.session import size_by_data
 from aerocast.sources.feed import poll_stations
 from aerocast.streaming.feed import POLL_INTERVAL
 from aerocast.streaming.sinks import FileTable
@@ -74,6 +75,7 @@ class PollRounds:
     finished: bool = field(default=False)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        size_by_data(batch)
         if batch.isEmpty():
             return
         rounds = batch.select((F.col("value") + 1).alias("round"))
