@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.operators.feed import classify_polls, flatten
@@ -45,17 +45,27 @@ class UrlFeed:
 class RecordedFeed:
     """Recorded poll results (station_key, polled_at, poll_id, http_status,
     body) given out again: in round r each station's r-th.  They are laid out
-    by round in the new folder ``path``, so each round reads only its own."""
+    in the new folder ``path`` in portions of ``rounds_at_once`` rounds, which
+    one micro-batch can take together: a longer recording has larger portions,
+    not more of them, and each batch reads only its own."""
+
+    PORTIONS = 8
 
     def __init__(self, responses: DataFrame, path: str):
+        longest = responses.groupBy("station_key").count().agg(F.max("count")).first()[0] or 0
+        self.rounds_at_once = max(4, -(-longest // self.PORTIONS))
         day = F.struct(F.to_date("polled_at"))
         numbered = global_rank(responses, ["polled_at", "poll_id"], day, ["station_key"], rank_col="round")
-        laid_out = numbered.select("round", F.col("station_key").alias("feed_key"), "http_status", "body")
-        laid_out.repartition("round").write.partitionBy("round").parquet(path)
+        laid_out = numbered.select("round", F.col("station_key").alias("feed_key"), "http_status", "body", self._portion())
+        laid_out.hint("rebalance", "portion").write.partitionBy("portion").parquet(path)
         self.responses = responses.sparkSession.read.schema(laid_out.schema).parquet(path)
 
+    def _portion(self) -> Column:
+        return F.floor((F.col("round") - 1) / self.rounds_at_once).alias("portion")
+
     def poll(self, keys: DataFrame, rounds: DataFrame) -> DataFrame:
-        return self.responses.join(F.broadcast(rounds), "round").join(keys, "feed_key", "left_semi").select(
+        asked = rounds.select("round", self._portion())
+        return self.responses.join(F.broadcast(asked), ["portion", "round"]).join(keys, "feed_key", "left_semi").select(
             "round", "feed_key", "http_status", "body"
         )
 
