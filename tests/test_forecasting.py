@@ -16,7 +16,7 @@ from aerocast.models import forecaster, registry
 from aerocast.models.forecaster import EmptyTrainingSetError, ForecasterParams
 from aerocast.plans import forecasting, training as PT
 from aerocast.plans import streams as S
-from aerocast.schemas import FEATURES
+from aerocast.schemas import FEATURES, HORIZONS, TARGETS
 from aerocast.session import work_dir
 from aerocast.streaming.live import ModelSource
 from tests.test_streaming import blocks, stage
@@ -164,3 +164,13 @@ def test_daily_retrain_logs_a_loadable_run(spark):
     with pytest.raises(EmptyTrainingSetError):
         PT.daily_retrain(store.limit(0), runs, f"{root}/runs", f"{root}/models", base=SMALL)
     assert spark.read.parquet(f"{root}/runs").count() == 1
+
+
+def test_fits_are_not_tied_to_cached_rows(spark, monkeypatch):
+    """Each horizon's fit may run on any executor."""
+    given, fit = [], forecaster.GBTRegressor.fit
+    monkeypatch.setattr(forecaster.GBTRegressor, "fit", lambda self, rows: given.append(rows) or fit(self, rows))
+    train = spark.range(40).select(*[(F.col("id") % (k + 2)).alias(c) for k, c in enumerate([*FEATURES, *TARGETS])])
+    forecaster.fit(train, ForecasterParams(n_trees=1, max_depth=2))
+    assert len(given) == len(HORIZONS)
+    assert not any(rows.storageLevel.useMemory for rows in given)
