@@ -121,3 +121,11 @@ def test_encode_then_parse_returns_the_values(spark):
         assert row["_bm"] is False
         for c in R.FIELDS:
             assert _same(row[c], row[f"_b_{c}"]), c
+
+
+def test_filters_build_no_list_of_reasons(spark):
+    """Storable messages are picked by plain conditions."""
+    stored = M.feature_rows(M.validate(M.parse_messages(M.decode_messages(_landed(spark, ODD_MESSAGES)))))
+    plan = stored._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+    assert filters and not any("array_sort" in line for line in filters)
