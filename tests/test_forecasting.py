@@ -174,3 +174,20 @@ def test_fits_are_not_tied_to_cached_rows(spark, monkeypatch):
     forecaster.fit(train, ForecasterParams(n_trees=1, max_depth=2))
     assert len(given) == len(HORIZONS)
     assert not any(rows.storageLevel.useMemory for rows in given)
+
+
+def test_blocks_of_rows_get_the_forecasts_of_the_trees(spark, fitted):
+    split, model = fitted
+    rows = PT.test_rows(split).select("id", *FEATURES)
+    alone = model.transform(forecaster._model_inputs(rows)).select("id", *[f"_pred_{h}" for h in HORIZONS])
+    joined = forecaster.score(model, rows, ["id"]).join(alone, "id").collect()
+    assert len(joined) == rows.count() > 0
+    for row in joined:
+        assert row["forecast"] == pytest.approx([row[f"_pred_{h}"] for h in HORIZONS], rel=1e-12, abs=1e-9)
+
+
+def test_row_without_an_input_is_not_scored(spark, fitted):
+    split, model = fitted
+    rows = split.limit(3).withColumn("pm10", F.lit(None).cast("double"))
+    with pytest.raises(Exception, match="missing or NaN"):
+        forecaster.score(model, rows, ["id"]).collect()
